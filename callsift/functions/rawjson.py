@@ -60,7 +60,7 @@ def text_col(key: str) -> str:
     return f"x_{key}"
 
 
-def _type_name(variant_schema: Column) -> Column:
+def type_name(variant_schema: Column) -> Column:
     """Maps a variant schema string (STRING, BIGINT, OBJECT<...>, ...) to its JSON type name."""
     return (
         F.when(variant_schema.isNull(), F.lit(None).cast("string"))
@@ -101,7 +101,7 @@ def decode(raw: DataFrame, payload: str = "payload", keep: tuple[str, ...] = ())
         *keep,
         "_payload",
         *[F.col(f"v_{k}") for k in keys],
-        *[_type_name(F.schema_of_variant(F.col(f"v_{k}"))).alias(type_col(k)) for k in keys],
+        *[type_name(F.schema_of_variant(F.col(f"v_{k}"))).alias(type_col(k)) for k in keys],
     )
     out = list(keep)
     for k in keys:

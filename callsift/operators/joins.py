@@ -1,0 +1,21 @@
+"""Join helpers with checked broadcasts."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest dimension (in rows) shipped whole to every task.
+BROADCAST_ROW_LIMIT = 1_000_000
+
+
+def broadcast_if_small(dim: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """`dim` with a broadcast hint when it has at most `max_rows` rows, else unchanged.
+
+    The count is one cheap action over the dimension; a larger dimension is
+    joined by shuffle (and adaptive execution may still broadcast it if its
+    runtime size turns out small).
+    """
+    if dim.limit(max_rows + 1).count() <= max_rows:
+        return F.broadcast(dim)
+    return dim
