@@ -57,14 +57,29 @@ def run_counts(classified: DataFrame) -> DataFrame:
     )
 
 
-def ingest_classified(store: CallStore, classified: DataFrame, run_time: datetime, order: Sequence[str] = ARRIVAL) -> RunCounts:
-    """Runs the write side of one ingestion over an already classified frame."""
+def ingest_classified(
+    store: CallStore,
+    classified: DataFrame,
+    run_time: datetime,
+    order: Sequence[str] = ARRIVAL,
+    run_id: int | None = None,
+    loaded_keys_path: str | None = None,
+) -> RunCounts:
+    """Runs the write side of one ingestion over an already classified frame.
+
+    `run_id` defaults to one above the log's largest id.  When
+    `loaded_keys_path` is given, the call ids loaded by the run are written
+    there too (before the commit).
+    """
     classified = classified.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         c = run_counts(classified).first()
-        run_id = store.next_run_id()
+        run_id = store.next_run_id() if run_id is None else run_id
         store.write_quarantine(run_id, enrich_ops.quarantine_rows(classified, tuple(order)))
-        table = upsert(store.calls(), enrich_ops.enrich(classified))
+        incoming = enrich_ops.enrich(classified)
+        if loaded_keys_path is not None:
+            incoming.select("call_id").write.mode("overwrite").parquet(loaded_keys_path)
+        table = upsert(store.calls(), incoming)
         store.write_calls(run_id, table)
         store.commit(run_id, run_time, c["records_processed"], c["records_rejected"], c["records_loaded"])
         return RunCounts(run_id, c["records_processed"], c["records_rejected"], c["records_loaded"])

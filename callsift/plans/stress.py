@@ -129,8 +129,8 @@ def quarantine_csv_roundtrip(raw: DataFrame, folder: str) -> DataFrame:
     return sinks.read_delimited(raw.sparkSession, folder, schema.REJECTS_SCHEMA)
 
 
-def _quarantine_sql() -> str:
-    from callsift.plans.validation_sql import classified_sql
+def quarantine_columns_sql() -> str:
+    """DuckDB select list of a quarantine row over the reference classification's columns."""
 
     def text(k: str) -> str:
         token = f"""regexp_extract(payload, '[{{,]\\s*"{k}"\\s*:\\s*(-?[0-9][0-9.eE+\\-]*)', 1)"""
@@ -141,12 +141,17 @@ def _quarantine_sql() -> str:
 
     cols = ", ".join(text(k) for k in schema.RAW_KEYS)
     return (
-        f"SELECT {cols}, rejection_reason, CASE WHEN rejection_reason = 'negative_duration' "
-        f"THEN (epoch_us(end_utc) - epoch_us(start_utc)) / 1e6 END AS call_duration_seconds, batch_id, line_no "
-        f"FROM ({classified_sql()}) WHERE rejection_reason IS NOT NULL"
+        f"{cols}, rejection_reason, CASE WHEN rejection_reason = 'negative_duration' "
+        f"THEN (epoch_us(end_utc) - epoch_us(start_utc)) / 1e6 END AS call_duration_seconds, batch_id, line_no"
     )
 
 
+def _quarantine_sql() -> str:
+    from callsift.plans.validation_sql import classified_sql
+
+    return f"SELECT {quarantine_columns_sql()} FROM ({classified_sql()}) WHERE rejection_reason IS NOT NULL"
+
+
 QUARANTINE_REJECTS_SQL = _quarantine_sql()
 
 

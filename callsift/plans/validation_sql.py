@@ -37,8 +37,12 @@ def _domain(k: str, allowed) -> str:
     )
 
 
-def classified_sql(source: str = "call_records") -> str:
-    """Every record with call_id and rejection_reason, in the default rule order."""
+def classified_sql(source: str = "call_records", per_batch: bool = False) -> str:
+    """Every record with call_id and rejection_reason, in the default rule order.
+
+    With `per_batch`, duplicates are only detected within a batch.
+    """
+    scope = "batch_id, " if per_batch else ""
     missing = ", ".join(f"CASE WHEN t_{k} IS NULL THEN '{k}' END" for k in schema.REQUIRED_KEYS)
     pre = (
         "CASE WHEN concat_ws(', ', " + missing + ") <> '' THEN 'missing_field: ' || concat_ws(', ', " + missing + ") "
@@ -59,7 +63,7 @@ p AS (
          CASE WHEN {_time_ok('end_time')} THEN strptime(s_end_time, '%Y-%m-%dT%H:%M:%S') END AS end_utc
   FROM d),
 r AS (
-  SELECT *, CASE WHEN pre IS NULL THEN row_number() OVER (PARTITION BY pre IS NULL, call_id ORDER BY batch_id, line_no) END AS rn
+  SELECT *, CASE WHEN pre IS NULL THEN row_number() OVER (PARTITION BY {scope}pre IS NULL, call_id ORDER BY batch_id, line_no) END AS rn
   FROM p)
 SELECT *,
   CASE WHEN pre IS NOT NULL THEN pre
@@ -95,13 +99,13 @@ def reject_reasons_by_batch_sql() -> str:
     )
 
 
-def enriched_sql(source: str = "call_records") -> str:
+def enriched_sql(source: str = "call_records", per_batch: bool = False) -> str:
     """The typed call rows of the clean records."""
     local_start = "(start_utc + INTERVAL 330 MINUTE)"
     local_end = "(end_utc + INTERVAL 330 MINUTE)"
     dur = "(epoch_us(end_utc) - epoch_us(start_utc)) / 1e6"
     return f"""
-SELECT call_id, s_agent_id AS agent_id,
+SELECT batch_id, call_id, s_agent_id AS agent_id,
        CASE WHEN t_customer_phone = 'VARCHAR' THEN s_customer_phone
             WHEN t_customer_phone IN {_NUMBER_TYPES} THEN j_customer_phone END AS customer_phone,
        {local_start} AS start_time, {local_end} AS end_time,
@@ -114,25 +118,92 @@ SELECT call_id, s_agent_id AS agent_id,
        isodow({local_start}) >= 6 AS is_weekend,
        CASE WHEN {dur} < 60 THEN 'short' WHEN {dur} <= 300 THEN 'medium' ELSE 'long' END AS duration_bucket,
        NOT coalesce(t_amount_promised IN {_NUMBER_TYPES}, false) AS is_amount_imputed
-FROM ({classified_sql(source)}) WHERE rejection_reason IS NULL
+FROM ({classified_sql(source, per_batch)}) WHERE rejection_reason IS NULL
 """
 
 
 def upserted_sql(source: str = "call_records") -> str:
     """stored_calls with every clean record replacing the row with its call_id."""
     return f"""
-WITH e AS ({enriched_sql(source)})
+WITH e AS (SELECT * EXCLUDE (batch_id) FROM ({enriched_sql(source)}))
 SELECT * FROM stored_calls s WHERE NOT EXISTS (SELECT 1 FROM e WHERE e.call_id IS NOT DISTINCT FROM s.call_id)
 UNION ALL SELECT * FROM e
 """
 
 
+_RUN_ORDER = """
+SELECT b.batch_id, row_number() OVER (ORDER BY b.landed_at, b.batch_id) AS run
+FROM call_batches b WHERE b.file_format = 'jsonl' AND b.batch_id IN (SELECT batch_id FROM call_records)
+"""
+
+
+def runs_in_order_sql() -> str:
+    """The call table after one run per listed JSON-lines batch, in landing order (last run wins)."""
+    return f"""
+WITH o AS ({_RUN_ORDER}),
+e AS (SELECT e.*, o.run FROM ({enriched_sql("call_records", per_batch=True)}) e JOIN o USING (batch_id)),
+w AS (SELECT * EXCLUDE (batch_id, run, k) FROM (
+        SELECT *, row_number() OVER (PARTITION BY call_id ORDER BY run DESC) AS k FROM e) WHERE k = 1)
+SELECT * FROM stored_calls s WHERE NOT EXISTS (SELECT 1 FROM w WHERE w.call_id IS NOT DISTINCT FROM s.call_id)
+UNION ALL SELECT * FROM w
+"""
+
+
+def stream_quarantine_sql() -> str:
+    from callsift.plans.stress import quarantine_columns_sql
+
+    return f"""
+WITH o AS ({_RUN_ORDER})
+SELECT {quarantine_columns_sql()} FROM ({classified_sql("call_records", per_batch=True)}) c
+WHERE rejection_reason IS NOT NULL AND batch_id IN (SELECT batch_id FROM o)
+"""
+
+
+def stream_agent_counts_sql() -> str:
+    return f"""
+WITH o AS ({_RUN_ORDER}),
+ids AS (SELECT DISTINCT e.call_id FROM ({enriched_sql("call_records", per_batch=True)}) e JOIN o USING (batch_id)),
+t AS ({runs_in_order_sql()})
+SELECT agent_id, count(*) AS total_calls, count(*) FILTER (WHERE call_outcome = 'connected') AS connected
+FROM t WHERE EXISTS (SELECT 1 FROM ids WHERE ids.call_id IS NOT DISTINCT FROM t.call_id) GROUP BY agent_id
+"""
+
+
+def first_seen_sql() -> str:
+    return f"""
+WITH o AS ({_RUN_ORDER}),
+c AS (SELECT c.call_id, c.batch_id, c.line_no, o.run FROM ({classified_sql()}) c JOIN o USING (batch_id) WHERE c.pre IS NULL),
+r AS (SELECT *, row_number() OVER (PARTITION BY call_id ORDER BY run, line_no) AS k FROM c)
+SELECT call_id, batch_id, line_no FROM r WHERE k = 1
+"""
+
+
+def hourly_watermark_sql(delay_hours: int = 6) -> str:
+    """Exact reading of the watermark rule: before run k, the max eligible event time of runs before k minus the delay."""
+    outcomes = ", ".join(f"'{o}'" for o in schema.OUTCOMES)
+    return f"""
+WITH o AS ({_RUN_ORDER}),
+d AS ({_decoded("call_records")}),
+e AS (SELECT o.run, CASE WHEN {_time_ok('start_time')} THEN strptime(s_start_time, '%Y-%m-%dT%H:%M:%S') END AS et,
+             s_call_outcome AS call_outcome FROM d JOIN o USING (batch_id)),
+el AS (SELECT * FROM e WHERE et IS NOT NULL AND call_outcome IN ({outcomes})),
+m AS (SELECT run, max(et) AS mx FROM el GROUP BY run),
+wm AS (SELECT o.run, max(m.mx) - INTERVAL {delay_hours} HOUR AS wm FROM o LEFT JOIN m ON m.run < o.run GROUP BY o.run)
+SELECT date_trunc('hour', et) AS window_start, call_outcome, count(*) AS calls
+FROM el JOIN wm USING (run) WHERE wm.wm IS NULL OR el.et >= wm.wm GROUP BY 1, 2
+"""
+
+
 VALIDATE_CALL_RECORDS_SQL = validate_sql()
 REJECTION_BREAKDOWN_SQL = rejection_breakdown_sql()
 RUN_COUNTS_SQL = run_counts_sql()
 REJECT_REASONS_BY_BATCH_SQL = reject_reasons_by_batch_sql()
-ENRICH_CLEAN_CALLS_SQL = enriched_sql()
+ENRICH_CLEAN_CALLS_SQL = "SELECT * EXCLUDE (batch_id) FROM (" + enriched_sql() + ")"
 INGEST_CALL_RECORDS_SQL = upserted_sql()
+INGEST_BATCHES_IN_ORDER_SQL = runs_in_order_sql()
+STREAMING_AGENT_COUNTS_SQL = stream_agent_counts_sql()
+STREAMING_FIRST_SEEN_DEDUP_SQL = first_seen_sql()
+STREAMING_HOURLY_OUTCOMES_WATERMARK_SQL = hourly_watermark_sql()
 INGEST_AND_REPORT_SQL = (
     "WITH stored_calls AS (" + upserted_sql() + ") "
     "SELECT language, count(*) AS total_calls, "

@@ -52,7 +52,7 @@ def write_report(report: DataFrame, path: str, order: Sequence[Column | str]) ->
     report.orderBy(*order).coalesce(1).write.mode("overwrite").options(**_WRITE_OPTIONS).csv(path)
 
 
-def read_delimited(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+def read_delimited(spark: SparkSession, path: str | list[str], schema: T.StructType) -> DataFrame:
     """Reads files written by `write_delimited` back with the given column names and types."""
     return spark.read.schema(schema).options(**_READ_OPTIONS).csv(path)
 
