@@ -20,7 +20,6 @@ from callsift import schema
 from callsift.functions import rawjson
 from callsift.operators import enrich as enrich_ops
 from callsift.operators import validate
-from callsift.operators.upsert import upsert
 from callsift.session import fresh_folder
 from callsift.sources import raw as raw_sources
 from callsift.sources import tables
@@ -79,8 +78,7 @@ def ingest_classified(
         incoming = enrich_ops.enrich(classified)
         if loaded_keys_path is not None:
             incoming.select("call_id").write.mode("overwrite").parquet(loaded_keys_path)
-        table = upsert(store.calls(), incoming)
-        store.write_calls(run_id, table)
+        store.write_version(run_id, store.committed_run(), incoming)
         store.commit(run_id, run_time, c["records_processed"], c["records_rejected"], c["records_loaded"])
         return RunCounts(run_id, c["records_processed"], c["records_rejected"], c["records_loaded"])
     finally:
