@@ -84,36 +84,35 @@ def decode(raw: DataFrame, payload: str = "payload", keep: tuple[str, ...] = ())
     `keep` names input columns carried through unchanged.
     Parsing raises on a payload that is not valid JSON, which fails the job.
 
-    The record is parsed once and its ten keys are read in one cast to a
-    struct of variants; each later step reads the previous step's columns, so
-    no expression is evaluated twice.
+    The record is parsed once; each later step reads the previous step's
+    columns, so no expression is evaluated twice for a row.
     """
     keys = schema.RAW_KEYS
-    struct_type = "struct<" + ",".join(f"{k}:variant" for k in keys) + ">"
-    rec = F.parse_json(F.col(payload)).cast(struct_type)
-    step1 = raw.select(*keep, F.col(payload).alias("_payload"), rec.alias("_r"))
-    step2 = step1.select(
+    step1 = raw.select(*keep, F.col(payload).alias("_payload"), F.parse_json(F.col(payload)).alias(REC))
+    step2 = step1.select(*keep, "_payload", *[field(k).alias(f"v_{k}") for k in keys])
+    # The variant's schema string is computed once per key, then mapped to a JSON type name.
+    step3 = step2.select(
         *keep,
         "_payload",
-        *[F.col(f"_r.{k}").alias(f"v_{k}") for k in keys],
+        *[F.col(f"v_{k}") for k in keys],
+        *[F.schema_of_variant(F.col(f"v_{k}")).alias(f"sv_{k}") for k in keys],
     )
-    step3 = step2.select(
+    step4 = step3.select(
         *keep,
         "_payload",
         *[F.col(f"v_{k}") for k in keys],
-        *[type_name(F.schema_of_variant(F.col(f"v_{k}"))).alias(type_col(k)) for k in keys],
+        *[type_name(F.col(f"sv_{k}")).alias(type_col(k)) for k in keys],
+        *[F.when(F.col(f"sv_{k}") == "STRING", F.variant_get(F.col(f"v_{k}"), "$", "string")).alias(str_col(k)) for k in keys],
     )
     out = list(keep)
     for k in keys:
         v, t = F.col(f"v_{k}"), F.col(type_col(k))
-        s = F.when(t == "string", F.variant_get(v, "$", "string"))
-        token = number_token(F.col("_payload"), k)
         text = (
-            F.when(t == "string", F.variant_get(v, "$", "string"))
-            .when(t == "number", F.coalesce(F.nullif(token, F.lit("")), F.to_json(v)))
+            F.when(t == "string", F.col(str_col(k)))
+            .when(t == "number", number_token(F.col("_payload"), k))
             .when(t.isin("boolean", "object", "array"), F.to_json(v))
         )
-        out += [t, s.alias(str_col(k)), text.alias(text_col(k))]
+        out += [t, F.col(str_col(k)), text.alias(text_col(k))]
     out += [
         F.when(F.col(type_col("amount_promised")) == "number", F.variant_get("v_amount_promised", "$", "double")).alias(
             "amount"
@@ -123,4 +122,4 @@ def decode(raw: DataFrame, payload: str = "payload", keep: tuple[str, ...] = ())
             F.col(type_col("customer_phone")) == "number", F.variant_get("v_customer_phone", "$", "string")
         ).alias("phone_number_text"),
     ]
-    return step3.select(*out)
+    return step4.select(*out)

@@ -10,8 +10,9 @@ First-wins dedup is computed without a window over the call id, because one
 id (null, or a misbehaving emitter's constant) can hold a large share of all
 records: the earliest arrival per id is a partially aggregated `min`, and the
 verdict is joined back with null-safe equality, where adaptive execution can
-split a hot key.  Exact copies of a row (same arrival key) are told apart by
-a row number over the arrival key, which is never hot.
+split a hot key.  The narrow decoded frame is checkpointed once before the
+dedup, so the aggregate and the join read it instead of decoding twice, and a
+row id taken before the checkpoint tells exact copies of a row apart.
 """
 
 from __future__ import annotations
@@ -19,12 +20,13 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from callsift import schema
 from callsift.functions import calltime
 from callsift.functions.rawjson import str_col, type_col
+from callsift.session import checkpoint_root
 
 DUPLICATE = "duplicate"
 
@@ -118,26 +120,20 @@ def flag_first_arrivals(
     eligible: Column,
     key: str = "call_id",
     order: Sequence[str] = ("batch_id", "line_no"),
+    tiebreak: str = "_uid",
 ) -> DataFrame:
     """Adds `_is_first`: true for the earliest eligible row per key, false for later eligible rows.
 
-    NULL for ineligible rows.  Null keys compare equal.  Rows equal in every
-    `order` column (exact copies) are ranked among themselves, so exactly one
-    of them can win.
+    NULL for ineligible rows.  Null keys compare equal.  `tiebreak` is a
+    stable unique row id that orders exact copies (rows equal in `order`).
     """
-    copies = Window.partitionBy(*order, "_eligible").orderBy(F.col(key).asc_nulls_first())
-    ranked = df.withColumn("_eligible", eligible).withColumn(
-        "_twin", F.when(F.col("_eligible"), F.row_number().over(copies))
-    )
-    arrival = F.struct(*[F.col(c) for c in order], F.col("_twin"))
-    # A conditional min rather than a filter: a filter here would be pushed down
-    # through the decoding projections and re-evaluate them inside its predicate.
-    winners = ranked.groupBy(F.col(key).alias("_wkey")).agg(
-        F.min(F.when(F.col("_eligible"), arrival)).alias("_win")
-    )
-    joined = ranked.join(winners, ranked[key].eqNullSafe(winners["_wkey"]), "left")
+    arrival = F.struct(*[F.col(c) for c in order], F.col(tiebreak))
+    flagged = df.withColumn("_eligible", eligible)
+    # A conditional min rather than a filter: the winners are one partially aggregated row per key.
+    winners = flagged.groupBy(F.col(key).alias("_wkey")).agg(F.min(F.when(F.col("_eligible"), arrival)).alias("_win"))
+    joined = flagged.join(winners, flagged[key].eqNullSafe(winners["_wkey"]), "left")
     return joined.withColumn("_is_first", F.when(F.col("_eligible"), arrival == F.col("_win"))).drop(
-        "_wkey", "_win", "_twin", "_eligible"
+        "_wkey", "_win", "_eligible"
     )
 
 
@@ -156,14 +152,15 @@ def classify(
     if dup_at is None:
         return df.withColumn("rejection_reason", _first_reason(rules))
     before, after = rules[:dup_at], rules[dup_at + 1 :]
-    df = df.withColumn("_pre", _first_reason(before))
+    checkpoint_root(df.sparkSession)
+    df = df.withColumn("_pre", _first_reason(before)).withColumn("_uid", F.monotonically_increasing_id()).checkpoint()
     df = flag_first_arrivals(df, F.col("_pre").isNull(), key=key, order=order)
     dup_reason = F.when(
         F.col("_pre").isNull() & ~F.col("_is_first"),
         F.concat(F.lit("duplicate: call_id "), F.coalesce(F.col(key), F.lit("None")), F.lit(" already seen")),
     )
     return df.withColumn("rejection_reason", F.coalesce(F.col("_pre"), dup_reason, _first_reason(after))).drop(
-        "_pre", "_is_first"
+        "_pre", "_is_first", "_uid"
     )
 
 

@@ -43,10 +43,23 @@ def classify_records(
     raw: DataFrame, rules: Sequence[validate.Rule] = validate.DEFAULT_RULES, order: Sequence[str] = ARRIVAL, keep: Sequence[str] = ()
 ) -> DataFrame:
     """Decodes and classifies raw records (columns `order` + payload); adds call_id and rejection_reason."""
-    decoded = rawjson.decode(raw, keep=tuple(dict.fromkeys([*order, *keep])))
+    decoded = rawjson.decode(spread_for_decoding(raw), keep=tuple(dict.fromkeys([*order, *keep])))
     return validate.classify(decoded, rules, order=order)
 
 
+def spread_for_decoding(raw: DataFrame) -> DataFrame:
+    """Raw records spread over at least as many tasks as the cluster has cores.
+
+    Decoding JSON is the costly per-row step.  A large landing already comes
+    in many file splits; a landing of few large files would otherwise be
+    decoded by few tasks, so it is first spread round-robin.
+    """
+    cores = raw.sparkSession.sparkContext.defaultParallelism
+    if raw.rdd.getNumPartitions() < cores:
+        return raw.repartition(cores)
+    return raw
+
+
 def run_counts(classified: DataFrame) -> DataFrame:
     """records_processed, records_rejected, records_loaded of one classified run (one row)."""
     return classified.agg(

@@ -74,6 +74,21 @@ FROM r
 """
 
 
+def time_rules_first_sql(source: str = "call_records") -> str:
+    """Rejection reasons with the time rules first and first-wins dedup last."""
+    base = classified_sql(source)
+    return f"""
+WITH c AS ({base}),
+p2 AS (SELECT *, CASE WHEN start_utc IS NULL OR end_utc IS NULL THEN 'malformed_timestamp'
+                      WHEN end_utc < start_utc THEN 'negative_duration' ELSE pre END AS pre2 FROM c),
+r2 AS (SELECT *, CASE WHEN pre2 IS NULL THEN row_number() OVER (PARTITION BY pre2 IS NULL, call_id ORDER BY batch_id, line_no) END AS rn2 FROM p2)
+SELECT batch_id, line_no, call_id,
+       CASE WHEN pre2 IS NOT NULL THEN pre2
+            WHEN rn2 > 1 THEN 'duplicate: call_id ' || coalesce(call_id, 'None') || ' already seen' END AS rejection_reason
+FROM r2
+"""
+
+
 def validate_sql() -> str:
     return f"SELECT batch_id, line_no, call_id, rejection_reason FROM ({classified_sql()})"
 
@@ -195,6 +210,7 @@ FROM el JOIN wm USING (run) WHERE wm.wm IS NULL OR el.et >= wm.wm GROUP BY 1, 2
 
 
 VALIDATE_CALL_RECORDS_SQL = validate_sql()
+VALIDATE_TIME_RULES_FIRST_SQL = time_rules_first_sql()
 REJECTION_BREAKDOWN_SQL = rejection_breakdown_sql()
 RUN_COUNTS_SQL = run_counts_sql()
 REJECT_REASONS_BY_BATCH_SQL = reject_reasons_by_batch_sql()
