@@ -68,6 +68,29 @@ SELECT call_date, callbacks, followed, callbacks - followed AS breached,
 """
 
 
+def callback_conversion_by_hour(calls: DataFrame) -> DataFrame:
+    """Per local hour of a callback request: requests, those followed by another call, and those whose next call connected."""
+    seq = sequence.with_next(_phone_calls(calls).withColumn("call_hour", F.hour("start_time")), GROUP, "_b", ORDER, ["call_outcome"])
+    cb = seq.filter(F.col("call_outcome") == "callback_requested")
+    g = cb.groupBy(F.col("call_hour").cast("int").alias("call_hour")).agg(
+        F.count(F.lit(1)).alias("callbacks"),
+        F.count_if(F.col("next").isNotNull()).alias("followed"),
+        F.count_if(F.col("next.call_outcome") == "connected").alias("converted"),
+    )
+    return g.withColumn("conversion_pct", pct_half_up("converted", "callbacks", 2))
+
+
+CALLBACK_CONVERSION_BY_HOUR_SQL = """
+WITH s AS (SELECT start_time, call_outcome, lead(call_id) OVER w AS next_id, lead(call_outcome) OVER w AS next_outcome
+           FROM stored_calls WHERE customer_phone IS NOT NULL
+           WINDOW w AS (PARTITION BY customer_phone ORDER BY start_time, call_id))
+SELECT CAST(hour(start_time) AS INTEGER) AS call_hour, count(*) AS callbacks, count(next_id) AS followed,
+       count(*) FILTER (WHERE next_outcome = 'connected') AS converted,
+       ((20000 * count(*) FILTER (WHERE next_outcome = 'connected') + count(*)) // (2 * count(*))) / 100.0 AS conversion_pct
+FROM s WHERE call_outcome = 'callback_requested' GROUP BY 1
+"""
+
+
 def customer_contact_sessions(calls: DataFrame, gap_seconds: int = 7200) -> DataFrame:
     """A phone's calls grouped into sessions separated by more than `gap_seconds` between starts."""
     base = _phone_calls(calls)
@@ -182,6 +205,10 @@ def run_callback_followup_delay(spark, tables_dir):
     return callback_followup_delay(_calls(spark, tables_dir)).drop("call_date")
 
 
+def run_callback_conversion_by_hour(spark, tables_dir):
+    return callback_conversion_by_hour(_calls(spark, tables_dir))
+
+
 def run_callback_sla_breaches(spark, tables_dir):
     return callback_sla_breaches(_calls(spark, tables_dir))
 
