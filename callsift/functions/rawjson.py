@@ -73,6 +73,19 @@ def type_name(variant_schema: Column) -> Column:
     )
 
 
+def spread_for_decoding(raw: DataFrame) -> DataFrame:
+    """Raw records spread over at least as many tasks as the cluster has cores.
+
+    Decoding JSON is the costly per-row step.  A large landing already comes
+    in many file splits and is left as it is; a landing of few large files
+    would otherwise be decoded by few tasks, so it is first spread round-robin.
+    """
+    cores = raw.sparkSession.sparkContext.defaultParallelism
+    if not raw.isStreaming and raw.rdd.getNumPartitions() < cores:
+        return raw.repartition(cores)
+    return raw
+
+
 def decode(raw: DataFrame, payload: str = "payload", keep: tuple[str, ...] = ()) -> DataFrame:
     """Decode each raw record into the columns the rules, enrichment and quarantine need.
 
@@ -88,6 +101,7 @@ def decode(raw: DataFrame, payload: str = "payload", keep: tuple[str, ...] = ())
     columns, so no expression is evaluated twice for a row.
     """
     keys = schema.RAW_KEYS
+    raw = spread_for_decoding(raw)
     step1 = raw.select(*keep, F.col(payload).alias("_payload"), F.parse_json(F.col(payload)).alias(REC))
     step2 = step1.select(*keep, "_payload", *[field(k).alias(f"v_{k}") for k in keys])
     # The variant's schema string is computed once per key, then mapped to a JSON type name.

@@ -20,7 +20,7 @@ from callsift.sources import tables
 
 def json_key_type_profile(raw: DataFrame) -> DataFrame:
     """(json_key, json_type) pairs with the rows and distinct batches that carry them."""
-    entries = raw.select(
+    entries = rawjson.spread_for_decoding(raw).select(
         "batch_id", F.explode(F.parse_json("payload").cast("map<string,variant>")).alias("json_key", "_v")
     ).select("batch_id", "json_key", rawjson.type_name(F.schema_of_variant("_v")).alias("json_type"))
     per_batch = entries.groupBy("json_key", "json_type", "batch_id").agg(F.count(F.lit(1)).alias("_n"))
