@@ -285,6 +285,46 @@ def stored_vs_incoming_diff(stored: DataFrame, incoming: DataFrame) -> DataFrame
     )
 
 
+def _incoming_sql() -> str:
+    from callsift.plans.validation_sql import enriched_sql
+
+    return f"SELECT * EXCLUDE (batch_id) FROM ({enriched_sql()})"
+
+
+def _change_summary_sql() -> str:
+    differs = " OR ".join(f"s.{c} IS DISTINCT FROM e.{c}" for c in COMPARED_COLUMNS)
+    return f"""
+WITH e AS ({_incoming_sql()}),
+m AS (SELECT ({differs}) AS changed FROM e JOIN stored_calls s ON s.call_id IS NOT DISTINCT FROM e.call_id)
+SELECT
+  (SELECT count(*) FROM e WHERE NOT EXISTS (SELECT 1 FROM stored_calls s WHERE s.call_id IS NOT DISTINCT FROM e.call_id)) AS inserted,
+  (SELECT count(*) FROM m WHERE changed) AS updated,
+  (SELECT count(*) FROM m WHERE NOT changed) AS unchanged,
+  (SELECT count(*) FROM stored_calls s WHERE NOT EXISTS (SELECT 1 FROM e WHERE e.call_id IS NOT DISTINCT FROM s.call_id)) AS untouched
+"""
+
+
+def _diff_sql() -> str:
+    def text(side: str, c: str) -> str:
+        kind = _TEXT_TYPES.get(c, "")
+        if kind == "timestamp":
+            return f"strftime({side}.{c}, '%Y-%m-%d %H:%M:%S')"
+        if c == "call_date":
+            return f"strftime({side}.{c}, '%Y-%m-%d')"
+        return f"CAST({side}.{c} AS VARCHAR)"
+
+    parts = [
+        f"SELECT s.call_id, '{c}' AS column_name, {text('s', c)} AS stored_value, {text('e', c)} AS incoming_value "
+        f"FROM j s JOIN e ON s.call_id IS NOT DISTINCT FROM e.call_id WHERE s.{c} IS DISTINCT FROM e.{c}"
+        for c in COMPARED_COLUMNS
+    ]
+    return f"WITH e AS ({_incoming_sql()}), j AS (SELECT * FROM stored_calls) " + " UNION ALL ".join(parts)
+
+
+UPSERT_CHANGE_SUMMARY_SQL = _change_summary_sql()
+STORED_VS_INCOMING_DIFF_SQL = _diff_sql()
+
+
 # ---------------------------------------------------------------- table-folder entry points
 
 
