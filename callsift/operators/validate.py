@@ -121,19 +121,28 @@ def flag_first_arrivals(
     key: str = "call_id",
     order: Sequence[str] = ("batch_id", "line_no"),
     tiebreak: str = "_uid",
+    scope: Sequence[str] = (),
 ) -> DataFrame:
     """Adds `_is_first`: true for the earliest eligible row per key, false for later eligible rows.
 
     NULL for ineligible rows.  Null keys compare equal.  `tiebreak` is a
     stable unique row id that orders exact copies (rows equal in `order`).
+    With `scope` (say batch_id), first arrivals are found within each scope.
     """
     arrival = F.struct(*[F.col(c) for c in order], F.col(tiebreak))
     flagged = df.withColumn("_eligible", eligible)
+    keys = [*scope, key]
     # A conditional min rather than a filter: the winners are one partially aggregated row per key.
-    winners = flagged.groupBy(F.col(key).alias("_wkey")).agg(F.min(F.when(F.col("_eligible"), arrival)).alias("_win"))
-    joined = flagged.join(winners, flagged[key].eqNullSafe(winners["_wkey"]), "left")
+    winners = flagged.groupBy(*[F.col(k).alias(f"_w_{k}") for k in keys]).agg(
+        F.min(F.when(F.col("_eligible"), arrival)).alias("_win")
+    )
+    cond = None
+    for k in keys:
+        c = flagged[k].eqNullSafe(winners[f"_w_{k}"])
+        cond = c if cond is None else cond & c
+    joined = flagged.join(winners, cond, "left")
     return joined.withColumn("_is_first", F.when(F.col("_eligible"), arrival == F.col("_win"))).drop(
-        "_wkey", "_win", "_eligible"
+        *[f"_w_{k}" for k in keys], "_win", "_eligible"
     )
 
 
@@ -142,10 +151,13 @@ def classify(
     rules: Sequence[Rule] = DEFAULT_RULES,
     key: str = "call_id",
     order: Sequence[str] = ("batch_id", "line_no"),
+    scope: Sequence[str] = (),
 ) -> DataFrame:
     """Adds `call_id` (the payload string, else NULL) and `rejection_reason` (NULL when clean).
 
     `decoded` comes from `rawjson.decode`; `order` names the arrival order.
+    With `scope`, duplicates are detected only within each scope value (each
+    batch classified as if alone).
     """
     df = with_parsed_times(decoded).withColumn("call_id", F.col(str_col("call_id")))
     dup_at = next((i for i, r in enumerate(rules) if r.is_duplicate_rule), None)
@@ -154,7 +166,7 @@ def classify(
     before, after = rules[:dup_at], rules[dup_at + 1 :]
     checkpoint_root(df.sparkSession)
     df = df.withColumn("_pre", _first_reason(before)).withColumn("_uid", F.monotonically_increasing_id()).checkpoint()
-    df = flag_first_arrivals(df, F.col("_pre").isNull(), key=key, order=order)
+    df = flag_first_arrivals(df, F.col("_pre").isNull(), key=key, order=order, scope=scope)
     dup_reason = F.when(
         F.col("_pre").isNull() & ~F.col("_is_first"),
         F.concat(F.lit("duplicate: call_id "), F.coalesce(F.col(key), F.lit("None")), F.lit(" already seen")),

@@ -40,11 +40,18 @@ class RunCounts:
 
 
 def classify_records(
-    raw: DataFrame, rules: Sequence[validate.Rule] = validate.DEFAULT_RULES, order: Sequence[str] = ARRIVAL, keep: Sequence[str] = ()
+    raw: DataFrame,
+    rules: Sequence[validate.Rule] = validate.DEFAULT_RULES,
+    order: Sequence[str] = ARRIVAL,
+    keep: Sequence[str] = (),
+    scope: Sequence[str] = (),
 ) -> DataFrame:
-    """Decodes and classifies raw records (columns `order` + payload); adds call_id and rejection_reason."""
-    decoded = rawjson.decode(raw, keep=tuple(dict.fromkeys([*order, *keep])))
-    return validate.classify(decoded, rules, order=order)
+    """Decodes and classifies raw records (columns `order` + payload); adds call_id and rejection_reason.
+
+    With `scope`, duplicate detection stays within each scope value.
+    """
+    decoded = rawjson.decode(raw, keep=tuple(dict.fromkeys([*order, *keep, *scope])))
+    return validate.classify(decoded, rules, order=order, scope=scope)
 
 
 def run_counts(classified: DataFrame) -> DataFrame:
@@ -211,10 +218,16 @@ def ingest_batches_in_order(store: CallStore, raw: DataFrame, batches: DataFrame
         .orderBy("landed_at", "batch_id")
         .collect()
     )
-    results = []
-    for r in runs:
-        results.append(ingest(store, raw.filter(F.col("batch_id") == r["batch_id"]), run_time))
-    return results
+    # Every batch is classified in one pass, duplicates detected within its own batch;
+    # the runs then only write, one after another.
+    classified = classify_records(raw, scope=("batch_id",)).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        results = []
+        for r in runs:
+            results.append(ingest_classified(store, classified.filter(F.col("batch_id") == r["batch_id"]), run_time))
+        return results
+    finally:
+        classified.unpersist()
 
 
 def run_ingest_batches_in_order(spark: SparkSession, tables_dir: str) -> DataFrame:
