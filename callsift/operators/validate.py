@@ -9,7 +9,7 @@ before the duplicate rule carries an equal call id (null ids are equal).
 First-wins dedup is computed without a window over the call id, because one
 id (null, or a misbehaving emitter's constant) can hold a large share of all
 records: the earliest arrival per id is a partially aggregated `min`, and the
-verdict is joined back with null-safe equality, where adaptive execution can
+result is joined back with null-safe equality, where adaptive execution can
 split a hot key.  The narrow decoded frame is checkpointed once before the
 dedup, so the aggregate and the join read it instead of decoding twice, and a
 row id taken before the checkpoint tells exact copies of a row apart.
