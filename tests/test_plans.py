@@ -56,3 +56,27 @@ def test_date_filter_reaches_the_scan(spark, sf_small):
 
     df = tables.read_calls(spark, sf_small).filter(F.col("call_date") >= F.lit("2025-01-01").cast("date"))
     assert "PushedFilters: [IsNotNull(call_date), GreaterThanOrEqual(call_date" in _plan(df)
+
+
+def test_no_cartesian_or_nested_loop_joins(spark, sf_small):
+    from test_reference_sql import CASES
+
+    from callsift.plans import graph, models
+
+    runners = dict(CASES)
+    runners.pop("ingest_batches_in_order")
+    runners.update(
+        {
+            "agent_customer_components": graph.run_agent_customer_components,
+            "best_hour_to_call": models.run_best_hour_to_call,
+            "daily_volume_forecast": models.run_daily_volume_forecast,
+            "sample_calls_per_agent": estimates.run_sample_calls_per_agent,
+        }
+    )
+    flagged = {}
+    for name, (run, *_rest) in ((n, r if isinstance(r, tuple) else (r,)) for n, r in runners.items()):
+        plan = _plan(run(spark, sf_small))
+        hits = [k for k in ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython") if k in plan]
+        if hits:
+            flagged[name] = hits
+    assert flagged == {}
