@@ -138,9 +138,11 @@ def _cut_offs(candidates: DataFrame) -> dict[int, float]:
     return {r["class"]: r["least"] for r in passing.groupBy("class").agg(F.min("tenths").alias("least")).collect()}
 
 
-def find_secrets(docs: DataFrame, text_col: str = "text") -> DataFrame:
+def find_secrets(docs: DataFrame, text_col: str = "text", keep_text: bool = True) -> DataFrame:
     """`docs` with `secret_spans`: start, end (exclusive) and kind (a place in `KINDS`) of every secret, in order.
 
+    Without `keep_text` the text is left out of the result, and so of the intermediate table.
+
     Known shapes are always reported; random-looking tokens where they touch
     none of those.  A null text has no span.  All rows and columns are kept; a
     column named `secret_spans` is replaced.
@@ -171,7 +173,8 @@ def find_secrets(docs: DataFrame, text_col: str = "text") -> DataFrame:
             F.least(F.floor(10 * _evidence(t)), F.lit(300)).cast("int").alias("tenths"),
         ),
     )
-    judged_docs = staged(shaped.withColumn("_tokens", judged), "secret-candidates")
+    tested = shaped.withColumn("_tokens", judged)
+    judged_docs = staged(tested if keep_text else tested.drop(text_col), "secret-candidates")
     least = _cut_offs(judged_docs.select(F.explode("_tokens").alias("t")).select("t.class", "t.tenths"))
     cut_off = F.create_map(*[F.lit(x) for pair in (least | {-1: 0}).items() for x in pair])
     random = F.transform(
@@ -206,7 +209,7 @@ def _listed(spans: Column) -> Column:
 
 def run_find_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Counts, digest and list of the secrets in every document of `documents`."""
-    found = find_secrets(read_table(spark, tables_dir, "documents").select("doc_id", "text"))
+    found = find_secrets(read_table(spark, tables_dir, "documents").select("doc_id", "text"), keep_text=False)
     count = lambda kind: F.size(F.filter("secret_spans", lambda s: s["kind"] == KINDS.index(kind))).cast("long").alias(f"n_{kind}")
     known = F.filter("secret_spans", lambda s: s["kind"] != KINDS.index("random"))
     return found.select("doc_id", count("assign"), count("access"), count("hex"), F.sha2(_listed(known), 256).alias("base_sha256"), _listed(F.col("secret_spans")).alias("spans"))

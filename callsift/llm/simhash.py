@@ -76,7 +76,7 @@ def fingerprints(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     def fingerprint(texts: pd.Series) -> pd.Series:
         return pd.Series([_signed(text_fingerprint(t, shingle_words)) for t in texts], dtype="int64")
 
-    return docs.select(F.col(id_col).cast("long").alias("doc_id"), fingerprint(F.col(text_col).cast("binary")).alias("fp"))
+    return docs.select(F.col(id_col).alias("doc_id"), fingerprint(F.col(text_col).cast("binary")).alias("fp"))
 
 
 def fingerprint_links(distinct: DataFrame) -> DataFrame:
@@ -111,7 +111,8 @@ def near_duplicate_components(docs: DataFrame, id_col: str = "doc_id", text_col:
     Null and blank texts have fingerprint zero and link like any other.  Equal
     texts share a fingerprint, so copies are one node of the graph however many
     they are.  Rows with a null id are labelled but never name a component,
-    unless a component has no other rows (then null).  Further columns are ignored.
+    unless a component has no other rows (then null).  Ids may have any type that
+    has an order.  Further columns are ignored.
     """
     marked = staged(fingerprints(docs, id_col, text_col, shingle_words), "simhash-fingerprints")
     classes = marked.groupBy("fp").agg(F.min("doc_id").alias("first_id"))

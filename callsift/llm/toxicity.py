@@ -30,7 +30,7 @@ FOLDS, HELD_OUT_FOLD = 5, 0
 SAMPLE_PER_LABEL = 5000
 MOST_TERMS = 3000
 # Twice the log-likelihood ratio of a word's frequency in toxic and clean documents.
-LEAST_EVIDENCE = 15.0
+LEAST_EVIDENCE = 20.0
 NEGATION_SCOPE = 3
 
 # Word classes in English, German, French and Spanish; insults are learned on top of the few listed.
@@ -124,7 +124,7 @@ def _insults(sample: DataFrame, toxic_docs: int, clean_docs: int) -> list[str]:
     part = lambda n, expected: F.when(n > 0, n * F.log(n / (seen * expected))).otherwise(0.0)
     evidence = 2 * (part(F.col("t"), share) + part(F.col("c"), 1 - share))
     ratio = (F.col("t") + 0.5) / (toxic_docs + 1) / ((F.col("c") + 0.5) / (clean_docs + 1))
-    strong = counted.withColumn("evidence", evidence).filter((F.col("evidence") >= LEAST_EVIDENCE) & (ratio >= 5))
+    strong = counted.withColumn("evidence", evidence).filter((F.col("evidence") >= LEAST_EVIDENCE) & (ratio >= 15))
     return [r["word"] for r in strong.orderBy(F.desc("evidence"), "word").limit(MOST_TERMS).collect()]
 
 
