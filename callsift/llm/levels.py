@@ -31,6 +31,8 @@ from callsift.sources.staging import staged
 
 SHARD_KEYS = 2_000_000
 _BLOCK_WORDS = 8
+# Place of the k-th set bit of every byte, 8 where there are fewer.
+_SET_BIT = np.array([([i for i in range(8) if byte >> i & 1] + [8] * 8)[:8] for byte in range(256)])
 
 
 def _opened(path: str) -> tuple[arrow_fs.FileSystem, str]:
@@ -91,8 +93,11 @@ class Shard:
         word = np.minimum((clear <= wanted[:, None]).sum(axis=1), _BLOCK_WORDS - 1)
         rows = np.arange(len(highs))
         wanted -= np.where(word > 0, clear[rows, np.maximum(word - 1, 0)], 0)
-        bits = np.unpackbits(np.ascontiguousarray(~words[rows, word]).view(np.uint8).reshape(-1, 8), axis=1, bitorder="little")
-        bit = (np.cumsum(bits, axis=1, dtype=np.uint8) <= wanted[:, None]).sum(axis=1)
+        octets = np.ascontiguousarray(~words[rows, word]).view(np.uint8).reshape(-1, 8)
+        before = np.cumsum(np.bitwise_count(octets), axis=1, dtype=np.uint8)
+        octet = np.minimum((before <= wanted[:, None]).sum(axis=1), 7)
+        wanted -= np.where(octet > 0, before[rows, np.maximum(octet - 1, 0)], 0)
+        bit = octet * 8 + _SET_BIT[octets[rows, octet], np.minimum(wanted, 7)]
         return np.where(highs < 0, 0, (block * _BLOCK_WORDS + word) * 64 + bit - highs)
 
     def _low(self, places: np.ndarray) -> np.ndarray:
