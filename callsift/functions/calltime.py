@@ -36,6 +36,11 @@ def to_utc(local_ts: Column | str) -> Column:
     return shift_seconds(local_ts, -schema.LOCAL_OFFSET_SECONDS)
 
 
+def hour_start(ts: Column | str) -> Column:
+    """The full hour a TIMESTAMP_NTZ lies in, independent of the session zone."""
+    return F.concat(F.substring(_col(ts).cast("string"), 1, 13), F.lit(":00:00")).cast("timestamp_ntz")
+
+
 def seconds_between(start: Column | str, end: Column | str) -> Column:
     """end minus start in (fractional) seconds, exact to the microsecond."""
     return F.timestamp_diff("MICROSECOND", _col(start), _col(end)).cast("double") / F.lit(1e6)

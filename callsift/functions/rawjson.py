@@ -21,31 +21,60 @@ def field(key: str, rec: str = REC) -> Column:
     return F.variant_get(F.col(rec), f"$.{key}", "variant")
 
 
-def json_type(v: Column) -> Column:
-    """JSON type name of a variant value: string, number, boolean, null, object or array.
+# Pieces of JSON text for a scan that keeps track of strings and depth.
+_TOKENS = r'(?s)\\.|"|[{}\[\]]|[^"\\{}\[\]]+'
 
-    NULL when the value itself is SQL NULL (an absent key).
-    """
-    t = F.schema_of_variant(v)
-    return (
-        F.when(v.isNull(), F.lit(None).cast("string"))
-        .when(t == "STRING", F.lit("string"))
-        .when(t == "BOOLEAN", F.lit("boolean"))
-        .when(t == "VOID", F.lit("null"))
-        .when(t.startswith("OBJECT"), F.lit("object"))
-        .when(t.startswith("ARRAY"), F.lit("array"))
-        .otherwise(F.lit("number"))
-    )
+
+def _scan(text: Column, start: Column, step) -> Column:
+    """Folds `step(state, token, quote)` over the pieces; the state's `quoted` and `depth` are kept here."""
+
+    def move(state: Column, token: Column) -> Column:
+        outside = ~state["quoted"]
+        change = F.when(outside & token.isin("{", "["), 1).when(outside & token.isin("}", "]"), -1).otherwise(0)
+        return step(state, token, state["quoted"] != (token == '"'), state["depth"] + change)
+
+    return F.aggregate(F.regexp_extract_all(text, F.lit(_TOKENS), 0), start, move)
 
 
 def number_token(payload: Column, key: str) -> Column:
     """The number after a top-level key exactly as written ('3843.10' stays '3843.10').
 
     JSON parsers normalise numbers, so the text is read from the payload.  A
-    quote cannot appear unescaped inside a JSON string, so `[{,] "key":` only
-    matches a real key.
+    quote cannot appear unescaped inside a JSON string, so a key that occurs
+    once is found by a pattern; only where it occurs again, in a nested object
+    for instance, the text is scanned for the one at the top level.
     """
-    return F.regexp_extract(payload, r'[{,]\s*"' + key + r'"\s*:\s*(-?[0-9][0-9.eE+\-]*)', 1)
+    start = F.struct(F.lit(False).alias("quoted"), F.lit(0).alias("depth"), F.lit("").alias("last"), F.lit(None).cast("string").alias("found"))
+
+    def step(state: Column, token: Column, quoted: Column, depth: Column) -> Column:
+        value = F.regexp_extract(token, r"^\s*:\s*(-?[0-9][0-9.eE+\-]*)", 1)
+        here = ~state["quoted"] & (state["depth"] == 1) & (state["last"] == key) & (value != "")
+        last = F.when(state["quoted"] & (token != '"'), F.concat(state["last"], token)).when(token == '"', F.when(state["quoted"], state["last"]).otherwise("")).otherwise("")
+        return F.struct(quoted.alias("quoted"), depth.alias("depth"), last.alias("last"), F.coalesce(state["found"], F.when(here, value)).alias("found"))
+
+    once = F.regexp_extract(payload, r'[{,]\s*"' + key + r'"\s*:\s*(-?[0-9][0-9.eE+\-]*)', 1)
+    again = F.regexp_count(payload, F.lit('"' + key + r'"\s*:')) > 1
+    return F.when(again, _scan(payload, start, step)["found"]).otherwise(once)
+
+
+def array_elements(content: Column) -> Column:
+    """The objects of a JSON array, each as its own text exactly as written."""
+    start = F.struct(
+        F.lit(False).alias("quoted"), F.lit(0).alias("depth"), F.lit(1).alias("at"), F.lit(0).alias("begin"), F.array().cast("array<struct<begin:int,size:int>>").alias("found")
+    )
+
+    def step(state: Column, token: Column, quoted: Column, depth: Column) -> Column:
+        opens, closes = (state["depth"] == 1) & (depth == 2), (state["depth"] == 2) & (depth == 1)
+        whole = F.struct(state["begin"].alias("begin"), (state["at"] + 1 - state["begin"]).alias("size"))
+        return F.struct(
+            quoted.alias("quoted"),
+            depth.alias("depth"),
+            (state["at"] + F.length(token)).alias("at"),
+            F.when(opens, state["at"]).otherwise(state["begin"]).alias("begin"),
+            F.when(closes, F.concat(state["found"], F.array(whole))).otherwise(state["found"]).alias("found"),
+        )
+
+    return F.transform(_scan(content, start, step)["found"], lambda e: F.substring(content, e["begin"], e["size"]))
 
 
 def type_col(key: str) -> str:

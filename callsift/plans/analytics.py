@@ -176,13 +176,12 @@ FROM stored_calls GROUP BY call_date
 
 
 def outcome_rollup_by_language(calls: DataFrame) -> DataFrame:
-    """Detail, per-language subtotal and grand-total rows; the rollup runs over the detail counts."""
+    """Detail, per-language subtotal and grand-total rows, all from the detail counts; an empty table has a grand total of 0."""
     detail = calls.groupBy("language", "call_outcome").agg(_n().alias("calls"))
-    rolled = detail.rollup("language", "call_outcome").agg(
-        F.sum("calls").alias("calls"), F.grouping_id().alias("_g")
-    )
-    level = F.when(F.col("_g") == 0, "detail").when(F.col("_g") == 1, "language").otherwise("all")
-    return rolled.select("language", "call_outcome", level.alias("level"), F.col("calls").cast("long"))
+    none, total = F.lit(None).cast("string"), F.coalesce(F.sum("calls"), F.lit(0)).cast("long").alias("calls")
+    languages = detail.groupBy("language").agg(total).select("language", none.alias("call_outcome"), F.lit("language").alias("level"), "calls")
+    everything = detail.agg(total).select(none.alias("language"), none.alias("call_outcome"), F.lit("all").alias("level"), "calls")
+    return detail.select("language", "call_outcome", F.lit("detail").alias("level"), "calls").unionByName(languages).unionByName(everything)
 
 
 OUTCOME_ROLLUP_BY_LANGUAGE_SQL = """

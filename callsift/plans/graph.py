@@ -1,14 +1,8 @@
 """Connected components of the agent-customer call graph.
 
-Nodes are agent ids and customer phones (two roles, two node sets); each
-call with both joins its agent and phone.  Labels propagate alternately:
-every phone takes the smallest label of its agents, then every agent the
-smallest label of its phones, until no agent label changes.  Labels start as
-the agent's own id, so each component ends labelled by its smallest agent id.
-
-Both steps are grouped minimums, which partial aggregation makes safe for a
-phone shared by many agents.  The agent label table (one row per agent) is
-checkpointed every round to cut the lineage of the loop.
+Each call with both an agent and a phone joins the two.  Agents and phones are
+separate kinds of node, even where their texts are equal; agents sort first, so
+the smallest node of a component is its smallest agent id.
 """
 
 from __future__ import annotations
@@ -16,48 +10,28 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from callsift.operators.joins import broadcast_if_small
-from callsift.session import checkpoint_root
+from callsift.operators.components import connected_components
 from callsift.sources import tables
 
+_AGENT, _PHONE = "a", "p"
+
 
-def agent_customer_components(calls: DataFrame, max_rounds: int = 100) -> DataFrame:
-    spark = calls.sparkSession
-    checkpoint_root(spark)
-    agents = calls.filter(F.col("agent_id").isNotNull()).select("agent_id").distinct()
-    edges = (
-        calls.filter(F.col("agent_id").isNotNull() & F.col("customer_phone").isNotNull())
-        .select("agent_id", "customer_phone")
-        .distinct()
-        .checkpoint()
+def agent_customer_components(calls: DataFrame) -> DataFrame:
+    """agent_id, component_id (its smallest agent id) and how many agents and phones the component has."""
+    agent, phone = F.concat(F.lit(_AGENT), "agent_id"), F.concat(F.lit(_PHONE), "customer_phone")
+    roots = connected_components(calls.select(agent.alias("a"), phone.alias("b")).distinct())
+    reached = roots.select("node", "component").unionByName(roots.select(F.col("component").alias("node"), "component")).distinct()
+    sizes = reached.groupBy("component").agg(
+        F.count_if(F.col("node").startswith(_AGENT)).alias("component_agents"), F.count_if(F.col("node").startswith(_PHONE)).alias("component_phones")
     )
-    labels = agents.select("agent_id", F.col("agent_id").alias("label")).checkpoint()
-    phone_labels = None
-    for _ in range(max_rounds):
-        by_agent = broadcast_if_small(labels)
-        phone_labels = edges.join(by_agent, "agent_id").groupBy("customer_phone").agg(F.min("label").alias("label"))
-        reached = edges.join(phone_labels, "customer_phone").groupBy("agent_id").agg(F.min("label").alias("_via"))
-        new = (
-            labels.join(reached, "agent_id", "left")
-            .select("agent_id", F.least("label", F.coalesce("_via", "label")).alias("label"))
-            .checkpoint()
-        )
-        changed = new.join(labels.withColumnRenamed("label", "_old"), "agent_id").filter(F.col("label") != F.col("_old")).count()
-        labels = new
-        if changed == 0:
-            break
-    else:
-        raise RuntimeError(f"components did not converge in {max_rounds} rounds")
-    final_phones = edges.join(broadcast_if_small(labels), "agent_id").groupBy("customer_phone").agg(F.min("label").alias("label"))
-    agent_counts = labels.groupBy("label").agg(F.count(F.lit(1)).alias("component_agents"))
-    phone_counts = final_phones.groupBy("label").agg(F.count(F.lit(1)).alias("component_phones"))
+    agents = calls.filter(F.col("agent_id").isNotNull()).select("agent_id", agent.alias("node")).distinct()
     return (
-        labels.join(agent_counts, "label")
-        .join(phone_counts, "label", "left")
+        agents.join(reached, "node", "left")
+        .join(sizes, "component", "left")
         .select(
             "agent_id",
-            F.col("label").alias("component_id"),
-            "component_agents",
+            F.coalesce(F.expr("substring(component, 2)"), F.col("agent_id")).alias("component_id"),
+            F.coalesce("component_agents", F.lit(1)).cast("long").alias("component_agents"),
             F.coalesce("component_phones", F.lit(0)).cast("long").alias("component_phones"),
         )
     )

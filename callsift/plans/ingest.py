@@ -70,12 +70,13 @@ def ingest_classified(
     order: Sequence[str] = ARRIVAL,
     run_id: int | None = None,
     loaded_keys_path: str | None = None,
+    token: str | None = None,
 ) -> RunCounts:
     """Runs the write side of one ingestion over an already classified frame.
 
     `run_id` defaults to one above the log's largest id.  When
     `loaded_keys_path` is given, the call ids loaded by the run are written
-    there too (before the commit).
+    there too (before the commit).  `token` marks the run as the caller's own.
     """
     classified = classified.persist(StorageLevel.MEMORY_AND_DISK)
     try:
@@ -86,7 +87,7 @@ def ingest_classified(
         if loaded_keys_path is not None:
             incoming.select("call_id").write.mode("overwrite").parquet(loaded_keys_path)
         store.write_version(run_id, store.committed_run(), incoming)
-        store.commit(run_id, run_time, c["records_processed"], c["records_rejected"], c["records_loaded"])
+        store.commit(run_id, run_time, c["records_processed"], c["records_rejected"], c["records_loaded"], token)
         return RunCounts(run_id, c["records_processed"], c["records_rejected"], c["records_loaded"])
     finally:
         classified.unpersist()

@@ -250,13 +250,20 @@ def _as_text(c: str, dtype: str):
         return calltime.format_ntz_seconds(col)
     if dtype == "boolean":
         return F.when(col, F.lit("true")).when(~col, F.lit("false"))
-    return col.cast("string")
+    text = col.cast("string")
+    if dtype != "double":
+        return text
+    # Doubles from ten million on are written with an exponent; the same digits without it.
+    plain = F.regexp_replace(text.try_cast("decimal(38,10)").cast("string"), r"(\.\d+?)0+$", "$1")
+    return F.when(text.contains("E"), F.coalesce(plain, text)).otherwise(text)
 
 
 _TEXT_TYPES = {
     "start_time": "timestamp",
     "end_time": "timestamp",
     "retry_flag": "boolean",
+    "amount_promised": "double",
+    "call_duration_seconds": "double",
     "is_weekend": "boolean",
     "is_amount_imputed": "boolean",
 }

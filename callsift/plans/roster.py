@@ -10,12 +10,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from callsift.functions.rounding import pct_half_up
-from callsift.operators.joins import broadcast_if_small
 from callsift.sources import tables
 
 
 def connect_rate_by_team(calls: DataFrame, agents: DataFrame) -> DataFrame:
-    roster = broadcast_if_small(agents.select("agent_id", "team"))
+    roster = agents.select("agent_id", "team")
     joined = calls.select("agent_id", "call_outcome").join(roster, "agent_id", "left")
     matched = F.when(F.col("team").isNotNull(), F.col("agent_id"))
     g = joined.groupBy("team").agg(
@@ -36,7 +35,7 @@ FROM j GROUP BY team
 
 
 def calls_by_unrostered_agent(calls: DataFrame, agents: DataFrame) -> DataFrame:
-    roster = broadcast_if_small(agents.select("agent_id"))
+    roster = agents.select("agent_id")
     unrostered = calls.select("agent_id", "call_date").join(roster, "agent_id", "left_anti")
     return unrostered.groupBy("agent_id").agg(
         F.count(F.lit(1)).alias("calls"), F.min("call_date").alias("first_date"), F.max("call_date").alias("last_date")
@@ -50,7 +49,7 @@ FROM stored_calls c WHERE NOT EXISTS (SELECT 1 FROM agents a WHERE a.agent_id =
 
 
 def agent_language_mismatch(calls: DataFrame, agents: DataFrame) -> DataFrame:
-    roster = broadcast_if_small(agents.filter(F.col("languages").isNotNull()).select("agent_id", "languages"))
+    roster = agents.filter(F.col("languages").isNotNull()).select("agent_id", "languages")
     joined = calls.select("agent_id", "language").join(roster, "agent_id")
     listed = F.coalesce(F.array_contains("languages", F.col("language")), F.lit(False))
     g = joined.groupBy("agent_id").agg(F.count(F.lit(1)).alias("calls"), F.count_if(~listed).alias("mismatched"))
@@ -68,7 +67,7 @@ FROM j GROUP BY agent_id
 
 
 def calls_outside_agent_tenure(calls: DataFrame, agents: DataFrame) -> DataFrame:
-    roster = broadcast_if_small(agents.select("agent_id", "active_from", "active_to"))
+    roster = agents.select("agent_id", "active_from", "active_to")
     joined = calls.select("call_id", "agent_id", "call_date").join(roster, "agent_id")
     outside = (F.col("call_date") < F.col("active_from")) | (
         F.col("active_to").isNotNull() & (F.col("call_date") > F.col("active_to"))

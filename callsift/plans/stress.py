@@ -15,7 +15,6 @@ from callsift import schema
 from callsift.functions import calltime
 from callsift.operators import enrich as enrich_ops
 from callsift.operators import faults
-from callsift.operators.joins import broadcast_if_small
 from callsift.plans.ingest import classify_records
 from callsift.session import fresh_folder
 from callsift.sources import raw as raw_sources
@@ -42,7 +41,7 @@ def dense_index(df: DataFrame, order_col: str, name: str = "_i") -> DataFrame:
         "_pid",
         F.coalesce(F.sum("_n").over(Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_off"),
     )
-    return ided.join(broadcast_if_small(offsets), "_pid").withColumn(name, F.col("_off") + F.col("_pos")).drop(
+    return ided.join(offsets, "_pid").withColumn(name, F.col("_off") + F.col("_pos")).drop(
         "_mid", "_pid", "_pos", "_off"
     )
 
@@ -83,8 +82,8 @@ def stress_records(calls: DataFrame) -> DataFrame:
         i % 33 == 8, faults.set_string(F.col("payload"), F.lit("start_time"), F.lit(faults.BAD_TIMESTAMPS[0]))
     ).otherwise(F.col("payload"))
     staged = staged.withColumn("payload", payload)
-    originals = staged.select(F.lit(0).cast("long").alias("batch_id"), i.cast("int").alias("line_no"), "payload")
-    copies = staged.filter(i % 20 == 19).select(F.lit(1).cast("long").alias("batch_id"), i.cast("int").alias("line_no"), "payload")
+    originals = staged.select(F.lit(0).cast("long").alias("batch_id"), i.alias("line_no"), "payload")
+    copies = staged.filter(i % 20 == 19).select(F.lit(1).cast("long").alias("batch_id"), i.alias("line_no"), "payload")
     return originals.unionByName(copies)
 
 

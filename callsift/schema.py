@@ -51,7 +51,7 @@ LOCAL_OFFSET = "+05:30"
 LOCAL_OFFSET_SECONDS = 5 * 3600 + 30 * 60
 
 # The one accepted text shape of a raw time.
-RAW_TIME_PATTERN = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}$"
+RAW_TIME_PATTERN = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}\z"
 
 # Duration buckets: short below SHORT_BELOW seconds, medium up to MEDIUM_UPTO inclusive, long above.
 SHORT_BELOW = 60

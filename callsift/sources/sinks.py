@@ -2,7 +2,8 @@
 
 Spark's CSV defaults read an empty string back as NULL and trim spaces on
 write.  These options keep both apart: NULL is written as the marker \\N and
-an empty string as "", nothing is trimmed, and quotes are doubled (RFC 4180),
+an empty string as "", a text that reads like the
+marker gets one more backslash, nothing is trimmed, and quotes are doubled (RFC 4180),
 so commas, quotes, line breaks and Unicode survive a round trip.
 """
 
@@ -39,9 +40,21 @@ _READ_OPTIONS = {
 }
 
 
+def _texts(df: DataFrame, change) -> DataFrame:
+    return df.select(*[change(F.col(f"`{f.name}`")).alias(f.name) if isinstance(f.dataType, T.StringType) else F.col(f"`{f.name}`") for f in df.schema.fields])
+
+
+def _marked(df: DataFrame) -> DataFrame:
+    return _texts(df, lambda c: F.regexp_replace(c, r"^(\\+N)\z", r"\\$1"))
+
+
+def _unmarked(df: DataFrame) -> DataFrame:
+    return _texts(df, lambda c: F.regexp_replace(c, r"^\\(\\+N)\z", "$1"))
+
+
 def write_delimited(df: DataFrame, path: str) -> None:
     """Writes `df` under `path` with a header row, replacing earlier output (one file per task)."""
-    df.write.mode("overwrite").options(**_WRITE_OPTIONS).csv(path)
+    _marked(df).write.mode("overwrite").options(**_WRITE_OPTIONS).csv(path)
 
 
 def write_report(report: DataFrame, path: str, order: Sequence[Column | str]) -> None:
@@ -49,12 +62,12 @@ def write_report(report: DataFrame, path: str, order: Sequence[Column | str]) ->
 
     Reports have one row per group (at most a few thousand), so one task is enough.
     """
-    report.orderBy(*order).coalesce(1).write.mode("overwrite").options(**_WRITE_OPTIONS).csv(path)
+    _marked(report).coalesce(1).sortWithinPartitions(*order).write.mode("overwrite").options(**_WRITE_OPTIONS).csv(path)
 
 
 def read_delimited(spark: SparkSession, path: str | list[str], schema: T.StructType) -> DataFrame:
     """Reads files written by `write_delimited` back with the given column names and types."""
-    return spark.read.schema(schema).options(**_READ_OPTIONS).csv(path)
+    return _unmarked(spark.read.schema(schema).options(**_READ_OPTIONS).csv(path))
 
 
 def read_report(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
