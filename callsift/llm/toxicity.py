@@ -82,13 +82,15 @@ def clause_transducer(symbols: list[str]) -> list[str]:
 
 
 def clause_patterns(text: str | None, classes: dict[str, str], hostile: frozenset[str]) -> list[float]:
-    """How often each of `PATTERNS` occurs in the whole text, on a logarithmic scale."""
+    """How often each of `PATTERNS` occurs in the whole text, and all but denied ones in 100 words, on a logarithmic scale."""
     lowered = (text or "").lower()
-    if hostile.isdisjoint(_WORD.findall(lowered)):
-        return [0.0] * len(PATTERNS)
+    words = _WORD.findall(lowered)
+    if hostile.isdisjoint(words):
+        return [0.0] * (len(PATTERNS) + 1)
     symbols = [classes.get(t, "other") if t[0] not in ".!?;:,\n" else "end" for t in _TOKEN.findall(lowered)]
     found = Counter(clause_transducer(report_transducer(negation_transducer(symbols))))
-    return [float(np.log1p(found[p])) for p in PATTERNS]
+    meant = sum(n for p, n in found.items() if not p.endswith("denied"))
+    return [*(float(np.log1p(found[p])) for p in PATTERNS), float(np.log1p(100 * meant / len(words)))]
 
 
 class ToxicityGrammar:
@@ -98,7 +100,7 @@ class ToxicityGrammar:
         self.classes = {w: kind for kind, words in WORDS.items() for w in words.split()}
         self.classes |= {w: "insult" for w in learned if w not in self.classes}
         self.hostile = frozenset(w for w, kind in self.classes.items() if kind in HOSTILE)
-        self.weights = np.zeros(len(PATTERNS) + 1)
+        self.weights = np.zeros(len(PATTERNS) + 2)  # the patterns, their density and a constant
 
     def features(self, text: str | None) -> list[float]:
         return [*clause_patterns(text, self.classes, self.hostile), 1.0]
