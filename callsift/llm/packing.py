@@ -20,6 +20,7 @@ import os
 import zlib
 from array import array
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -93,11 +94,17 @@ class WordEncoder:
         return np.frombuffer(b"".join(ids), dtype="<u4")[places], ends[last_word - 1]
 
 
+@lru_cache(maxsize=1)
+def word_encoder(definition: str) -> WordEncoder:
+    """One encoder for each Python process, so that later tasks find the words of earlier ones."""
+    return WordEncoder(definition)
+
+
 def document_pieces(docs: DataFrame, definition: str, id_col: str = "doc_id", text_col: str = "text", capacity: int = SEQUENCE_TOKENS) -> DataFrame:
     """(doc_id, piece, start, length, ids_crc32): each document's ids and end id, cut only where longer than `capacity`."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = WordEncoder(definition)
+        encoder = word_encoder(definition)
         end = np.array([END_ID], dtype="<u4")
         for batch in batches:
             for at in range(0, batch.num_rows, _ENCODED_ROWS):
