@@ -186,3 +186,10 @@ def test_language_on_held_out_texts(spark):
     rows = {r["doc_id"]: r for r in language.predict_language(docs, model, known).collect()}
     assert known == ["xx", "yy"] and all(rows[i]["lang_pred"] == lang for i, _, lang in texts)
     assert rows[900]["lang_pred"] == rows[901]["lang_pred"] == "und" and rows[902]["lang_pred"] == "xx"
+
+
+def test_toxicity_weighs_insults_by_the_length_of_the_text():
+    grammar = toxicity.ToxicityGrammar([])
+    density = lambda text: grammar.features(text)[len(toxicity.PATTERNS)]
+    assert density("Such an idiot.") > density("Such an idiot. " + "More words follow here. " * 50) > 0
+    assert density("He is not an idiot.") == density("") == density("?!") == density(None) == 0
