@@ -1,10 +1,10 @@
 """Byte-level BPE encoding and decoding of a corpus, each distinct word merged once.
 
 Texts are split by the vocabulary's own pattern and the distinct words of the
-whole corpus collected.  Spark's higher-order functions then fold the merges over
-each word: it starts as single bytes, and every step joins the neighbouring pair
-of lowest rank and looks up the two pairs this makes.  The ranks are a literal
-in the plan, hashed into small maps so that a lookup does not search them all.
+whole corpus collected as arrays of bytes.  Spark's higher-order functions then
+fold the merges over each word: every step joins the neighbouring pair of lowest
+rank and looks up the two pairs this makes.  The ranks are one literal array in
+the plan (see `rank_table`), so that a lookup takes two reads.
 
 The ids of the words go into memory-mapped levels (see `levels`), up to three ids
 to a value, from which the tasks that encode whole texts read them.  Decoding
@@ -17,7 +17,8 @@ import base64
 import hashlib
 import json
 import os
-from collections.abc import Iterator
+from collections import defaultdict
+from collections.abc import Iterable, Iterator
 from itertools import repeat
 
 import numpy as np
@@ -33,12 +34,14 @@ from callsift.sources.tables import read_table
 RANK_FILE = "byte_bpe_50k.tiktoken"
 # The pattern that belongs to the rank files: contractions, letters, digits, other characters, white space.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-_BUCKETS = 1 << 14
-_NO_RANK = 1 << 30
-_IDS_PER_VALUE, _ID_BITS = 3, 17
+_ID_BITS = 17
+_EMPTY = 1 << 2 * _ID_BITS
+_IDS_PER_VALUE = 3
+_MORE = 1 << _IDS_PER_VALUE * _ID_BITS
 _NEXT_PART = 0x1E3779B97F4A7C15
 _KEY_MASK = (1 << 63) - 1
 _TEXTS_AT_ONCE = 1000
+_KNOWN_CHUNKS = 400_000
 
 
 def load_ranks(folder: str | None = None, file: str = RANK_FILE) -> dict[bytes, int]:
@@ -47,135 +50,201 @@ def load_ranks(folder: str | None = None, file: str = RANK_FILE) -> dict[bytes,
         return {base64.b64decode(piece): int(rank) for piece, rank in map(bytes.split, f)}
 
 
-def _rank_literal(ranks: dict[bytes, int]) -> Column:
-    """Ranks by the hexadecimal digits of the bytes, in maps chosen by hash."""
-    buckets: list[dict[str, int]] = [{} for _ in range(_BUCKETS)]
-    for piece, rank in ranks.items():
-        name = piece.hex().upper()
-        buckets[xxhash.xxh64_intdigest(name, seed=42) % _BUCKETS][name] = rank
-    return F.from_json(F.lit(json.dumps(buckets, separators=(",", ":"))), "array<map<string,int>>")
-
-
-def merged_ids(word: Column, ranks: dict[bytes, int]) -> Column:
-    """Ids of one word, by folding merges in order of rank; the word must not be empty."""
+def rank_table(ranks: dict[bytes, int]) -> np.ndarray:
+    """Ranks of all pairs of ids that join to a known byte string, as one array.
 
-    def folded(maps: Column) -> Column:
-        def rank(piece: Column) -> Column:
-            bucket = F.xxhash64(piece).bitwiseAND(F.lit(_BUCKETS - 1)).cast("int")
-            return F.coalesce(F.try_element_at(F.get(maps, bucket), piece), F.lit(_NO_RANK))
-
-        def bind(value: Column, use) -> Column:
-            return F.get(F.transform(F.array(value), use), F.lit(0))
+    The entry at `a` says where the row of the left id `a` begins.  The rank of
+    (a, b) lies `b` places further on, with `a` in its upper bits: rows overlap in
+    each other's gaps, and an entry counts only for the row that it names.
+    """
+    rows: dict[int, list[tuple[int, int]]] = defaultdict(list)
+    for piece, rank in ranks.items():
+        for cut in range(1, len(piece)):
+            left, right = ranks.get(piece[:cut]), ranks.get(piece[cut:])
+            if left is not None and right is not None:
+                rows[left].append((right, rank))
+    ids = max(ranks.values()) + 1
+    room = np.full(2 * ids, _EMPTY, dtype=np.int64)
+    table = room.copy()
+    table[:ids] = begin = ids + 1  # the entry between is never used: it answers for the place before a row
+    for left, row in sorted(rows.items(), key=lambda item: -len(item[1])):
+        columns, values = np.array(sorted(row)).T
+        while True:  # rows before this one were longer, so no search starts anew from the front
+            if begin + len(room) > len(table):
+                table = np.concatenate([table, room])
+            fits = (table[np.arange(begin, begin + 64)[:, None] + columns] == _EMPTY).all(axis=1)
+            if fits.any():
+                break
+            begin += 64
+        begin += int(fits.argmax())
+        table[left] = begin
+        table[begin + columns] = left << _ID_BITS | values
+    return table[: np.nonzero(table != _EMPTY)[0][-1] + 1]
+
+
+def merged_ids(word: Column, table: np.ndarray) -> Column:
+    """Ids of one word, by folding merges in order of rank; `word` holds the ids of its single bytes."""
+    end = F.array(F.lit(-1).cast("long"))  # stands on both sides of the word and joins with nothing
+
+    def folded(ranks: Column) -> Column:
+        def rank(left: Column, right: Column) -> Column:
+            """Below `1 << _ID_BITS` only if the pair joins."""
+            return F.get(ranks, (F.get(ranks, left.cast("int")) + right).cast("int")).bitwiseXOR(F.shiftleft(left, _ID_BITS))
 
         def merge(state: Column, _: Column) -> Column:
             parts, known = state["parts"], state["ranks"]
+            lowest = F.array_min(known)
 
-            def at_lowest(at: Column) -> Column:
-                def joined(both: Column) -> Column:
-                    before = F.when(at > 1, F.array(rank(F.concat(F.get(parts, at - 2), both)))).otherwise(F.slice(known, 1, 0))
-                    after = F.when(at + 1 < F.size(parts), F.array(rank(F.concat(both, F.get(parts, at + 1))))).otherwise(F.slice(known, 1, 0))
-                    return F.struct(
-                        F.concat(F.slice(parts, F.lit(1), at - 1), F.array(both), F.slice(parts, at + 2, F.size(parts))).alias("parts"),
-                        F.concat(F.slice(known, F.lit(1), F.greatest(at - 2, F.lit(0))), before, after, F.slice(known, at + 2, F.size(parts))).alias("ranks"),
-                    )
+            def joined(at: Column) -> Column:
+                both = F.get(known, at - 1)
+                around = F.array(rank(F.get(parts, at - 2), both), rank(both, F.get(parts, at + 1)))
+                return F.struct(
+                    F.concat(F.slice(parts, F.lit(1), at - 1), F.array(both), F.slice(parts, at + 2, F.size(parts))).alias("parts"),
+                    F.concat(F.slice(known, F.lit(1), at - 2), around, F.slice(known, at + 2, F.size(parts))).alias("ranks"),
+                )
 
-                return bind(F.concat(F.get(parts, at - 1), F.get(parts, at)), joined)
+            place = F.array(F.array_position(known, lowest).cast("int"))
+            return F.when(lowest < (1 << _ID_BITS), F.get(F.transform(place, joined), F.lit(0))).otherwise(state)
 
-            lowest = F.array_min(known)
-            return F.when(F.coalesce(lowest, F.lit(_NO_RANK)) < _NO_RANK, bind(F.array_position(known, lowest).cast("int"), at_lowest)).otherwise(state)
+        parts = F.concat(end, word, end)
+        pairs = F.zip_with(F.concat(end, word), F.concat(word, end), rank)
+        state = F.struct(parts.alias("parts"), pairs.alias("ranks"))
+        return F.aggregate(word, state, merge, lambda s: F.slice(s["parts"], F.lit(2), F.size(s["parts"]) - 2))
 
-        def start(digits: Column) -> Column:
-            single = F.transform(F.sequence(F.lit(1), F.length(digits) - 1, F.lit(2)), lambda i: F.substring(digits, i, F.lit(2)))
-            pairs = F.transform(F.sequence(F.lit(1), F.length(digits) - 1, F.lit(2)), lambda i: rank(F.substring(digits, i, F.lit(4))))
-            state = F.struct(single.alias("parts"), F.slice(pairs, F.lit(1), F.size(pairs) - 1).alias("ranks"))
-            done = F.aggregate(F.sequence(F.lit(1), (F.length(digits) / 2).cast("int")), state, merge, lambda s: s["parts"])
-            return F.when(rank(digits) < _NO_RANK, F.array(rank(digits))).otherwise(F.transform(done, rank))
+    literal = F.from_json(F.lit(json.dumps(table.tolist(), separators=(",", ":"))), "array<long>")
+    return F.get(F.transform(F.array(literal), folded), F.lit(0))
 
-        return bind(F.hex(F.encode(word, "UTF-8")), start)
 
-    return F.get(F.transform(F.array(_rank_literal(ranks)), folded), F.lit(0))
+def text_chunks(text: str | None) -> list[str]:
+    """The text cut before spaces, each chunk to be split by the pattern on its own.
+
+    A word takes in one space before it and none later, so such cuts fall between
+    words, unless the space follows other white space: then the text stays whole.
+    """
+    if not text:
+        return []
+    first, *others = text.split(" ")
+    if "" in others[:-1] or (others and (first[-1:].isspace() or any(c[-1:].isspace() for c in others[:-1]))):
+        return [text]
+    return ([first] if first else []) + [" " + c for c in others]
 
 
 def _word_keys(words: list[str]) -> np.ndarray:
     return np.fromiter(map(xxhash.xxh64_intdigest, words, repeat(42)), dtype=np.uint64, count=len(words))
 
 
-def _part_keys(hashes: np.ndarray, part: int) -> np.ndarray:
-    return ((hashes + np.uint64(part * _NEXT_PART & (1 << 64) - 1)) & np.uint64(_KEY_MASK)).astype(np.int64)
+def _part_keys(hashes: np.ndarray, parts: np.ndarray | int) -> np.ndarray:
+    steps = np.asarray(parts, dtype=np.uint64) * np.uint64(_NEXT_PART)
+    return ((hashes + steps) & np.uint64(_KEY_MASK)).astype(np.int64)
+
+
+def _level_rows(hashes: np.ndarray, sizes: np.ndarray, ids: np.ndarray) -> pa.RecordBatch:
+    """(key, value) rows for words given by hash, number of ids, and the ids of all in one array."""
+    word = np.repeat(np.arange(len(sizes)), sizes)
+    place = np.arange(len(ids)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+    begins = np.nonzero(place % _IDS_PER_VALUE == 0)[0]
+    values = np.add.reduceat((ids + 1) << place % _IDS_PER_VALUE * _ID_BITS, begins) if len(begins) else np.zeros(0, np.int64)
+    values += np.where(place[begins] + _IDS_PER_VALUE < sizes[word[begins]], _MORE, 0)
+    return pa.RecordBatch.from_pydict({"key": _part_keys(hashes[word[begins]], place[begins] // _IDS_PER_VALUE), "value": values})
 
 
 def word_level(texts: DataFrame, ranks: dict[bytes, int], text_col: str = "text") -> Level:
     """Ids of all distinct words of the texts."""
+    byte_ids = np.array([ranks[bytes([b])] for b in range(256)], dtype=np.int64)
 
     def distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         import regex
 
         find = regex.compile(PATTERN).findall
+        seen: set[str] = set()
         for batch in batches:
             for at in range(0, batch.num_rows, _TEXTS_AT_ONCE):
-                found: set[str] = set()
-                for text in batch.column(0).slice(at, _TEXTS_AT_ONCE).to_pylist():
-                    found.update(find(text or ""))
-                yield pa.RecordBatch.from_pydict({"word": pa.array(found, pa.string())})
+                fresh = set().union(*map(text_chunks, batch.column(0).slice(at, _TEXTS_AT_ONCE).to_pylist())) - seen
+                if len(seen) > _KNOWN_CHUNKS:
+                    seen.clear()
+                seen |= fresh
+                words = list(set().union(*map(find, fresh)))
+                coded = [w.encode() for w in words]
+                offsets = np.concatenate([[0], np.cumsum(np.fromiter(map(len, coded), dtype=np.int64, count=len(coded)))])
+                units = byte_ids[np.frombuffer(b"".join(coded), dtype=np.uint8)]
+                yield pa.RecordBatch.from_pydict(
+                    {"word": _word_keys(words).view(np.int64), "bytes": pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(units))}
+                )
 
-    def parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def level_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            keys, values = [], []
-            for word, ids in zip(_word_keys(batch.column("word").to_pylist()), batch.column("ids").to_pylist()):
-                for part in range(len(ids) // _IDS_PER_VALUE + 1):  # the last part is never full, so it ends the word
-                    some = ids[part * _IDS_PER_VALUE : (part + 1) * _IDS_PER_VALUE]
-                    keys.append((int(word) + part * _NEXT_PART) & _KEY_MASK)
-                    values.append(sum((i + 1) << k * _ID_BITS for k, i in enumerate(some)))
-            yield pa.RecordBatch.from_pydict({"key": pa.array(keys, pa.int64()), "value": pa.array(values, pa.int64())})
-
-    words = staged(texts.select(text_col).mapInArrow(distinct, "word string").distinct(), "bpe-words")
-    encoded = staged(words.select("word", merged_ids(F.col("word"), ranks).alias("ids")), "bpe-word-ids")
-    return write_level(encoded.mapInArrow(parts, "key long, value long"), "bpe-level", "<i8")
-
-
-def encode_words(words: list[str], level: Level) -> list[list[int]]:
-    """Ids of words that the level holds."""
-    hashes, ids = _word_keys(words), [[] for _ in words]
-    open_words, part = np.arange(len(words)), 0
+            ids = batch.column("ids")
+            yield _level_rows(batch.column("word").to_numpy().view(np.uint64), ids.value_lengths().to_numpy().astype(np.int64), ids.flatten().to_numpy())
+
+    words = staged(texts.select(text_col).mapInArrow(distinct, "word long, bytes array<long>").distinct(), "bpe-words")
+    encoded = words.select("word", merged_ids(F.col("bytes"), rank_table(ranks)).alias("ids"))
+    return write_level(encoded.mapInArrow(level_rows, "key long, value long"), "bpe-level", "<i8")
+
+
+def encode_words(words: list[str], level: Level) -> list[bytes]:
+    """Ids of words that the level holds, as little-endian unsigned 32-bit integers."""
+    hashes, open_words, part = _word_keys(words), np.arange(len(words)), 0
+    owners, places, found = [], [], []
     while len(open_words):
-        _, values = level.find(_part_keys(hashes[open_words], part))
-        coded = values.astype(np.int64)
+        coded = level.find(_part_keys(hashes[open_words], part))[1].astype(np.int64)
         for k in range(_IDS_PER_VALUE):
             own = (coded >> k * _ID_BITS & (1 << _ID_BITS) - 1) - 1
-            for word, i in zip(open_words[own >= 0].tolist(), own[own >= 0].tolist()):
-                ids[word].append(i)
-        open_words, part = open_words[own >= 0], part + 1
-    return ids
+            there = own >= 0
+            owners.append(open_words[there])
+            places.append(np.full(int(there.sum()), part * _IDS_PER_VALUE + k))
+            found.append(own[there])
+        open_words, part = open_words[coded >= _MORE], part + 1
+    if not words:
+        return []
+    owner = np.concatenate(owners)
+    ids = np.concatenate(found)[np.lexsort((np.concatenate(places), owner))].astype("<u4").tobytes()
+    ends = (np.cumsum(np.bincount(owner, minlength=len(words))) * 4).tolist()
+    return [ids[begin:end] for begin, end in zip([0, *ends], ends)]
 
 
 def encode_and_decode(docs: DataFrame, ranks: dict[bytes, int], id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """(doc_id, n_tokens, ids_sha256, decoded_sha256), one row per input row; a null text is empty.
 
     The digests are of the ids as little-endian unsigned 32-bit integers and of
-    the bytes that the ids decode to.
+    the bytes that the ids decode to.  The time to merge a word grows with the
+    square of its length.
     """
     level = word_level(docs, ranks, text_col)
     pieces = {rank: piece for piece, rank in ranks.items()}
 
+    def decode(ids: bytes) -> bytes:
+        return b"".join(map(pieces.__getitem__, np.frombuffer(ids, dtype="<u4").tolist()))
+
     def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         import regex
 
         find = regex.compile(PATTERN).findall
+        ids: dict[str, bytes] = {}
+        decoded: dict[str, bytes] = {}
+
+        def learn(chunks: Iterable[str]) -> None:
+            split = {c: find(c) for c in chunks}
+            words = list(set().union(*split.values()))
+            coded = dict(zip(words, encode_words(words, level)))
+            for chunk, parts in split.items():
+                ids[chunk] = b"".join(map(coded.__getitem__, parts))
+                decoded[chunk] = decode(ids[chunk])
+
         for batch in batches:
             for at in range(0, batch.num_rows, _TEXTS_AT_ONCE):
                 part = batch.slice(at, _TEXTS_AT_ONCE)
-                split = [find(t or "") for t in part.column("text").to_pylist()]
-                words = list(set().union(*split))
-                coded = encode_words(words, level)
-                ids = {w: np.array(i, dtype="<u4").tobytes() for w, i in zip(words, coded)}
-                decoded = {w: b"".join(map(pieces.__getitem__, i)) for w, i in zip(words, coded)}
-                whole = [b"".join(map(ids.__getitem__, w)) for w in split]
+                chunks = list(map(text_chunks, part.column("text").to_pylist()))
+                if len(ids) > _KNOWN_CHUNKS:
+                    ids.clear()
+                    decoded.clear()
+                learn(set().union(*chunks) - ids.keys())
+                whole = [b"".join(map(ids.__getitem__, c)) for c in chunks]
                 yield pa.RecordBatch.from_pydict(
                     {
                         "doc_id": part.column("doc_id"),
                         "n_tokens": pa.array([len(x) // 4 for x in whole], pa.int64()),
                         "ids_sha256": [hashlib.sha256(x).hexdigest() for x in whole],
-                        "decoded_sha256": [hashlib.sha256(b"".join(map(decoded.__getitem__, w))).hexdigest() for w in split],
+                        "decoded_sha256": [hashlib.sha256(b"".join(map(decoded.__getitem__, c))).hexdigest() for c in chunks],
                     }
                 )
 
