@@ -17,12 +17,14 @@ import base64
 import hashlib
 import json
 import os
+import re
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -42,6 +44,7 @@ _NEXT_PART = 0x1E3779B97F4A7C15
 _KEY_MASK = (1 << 63) - 1
 _TEXTS_AT_ONCE = 1000
 _KNOWN_CHUNKS = 400_000
+_SPACE_AFTER_SPACE = re.compile(r"\s ")
 
 
 def load_ranks(folder: str | None = None, file: str = RANK_FILE) -> dict[bytes, int]:
@@ -64,7 +67,7 @@ def rank_table(ranks: dict[bytes, int]) -> np.ndarray:
             if left is not None and right is not None:
                 rows[left].append((right, rank))
     ids = max(ranks.values()) + 1
-    room = np.full(2 * ids, _EMPTY, dtype=np.int64)
+    room = np.full(2 * ids + 64, _EMPTY, dtype=np.int64)
     table = room.copy()
     table[:ids] = begin = ids + 1  # the entry between is never used: it answers for the place before a row
     for left, row in sorted(rows.items(), key=lambda item: -len(item[1])):
@@ -116,17 +119,23 @@ def merged_ids(word: Column, table: np.ndarray) -> Column:
 
 
 def text_chunks(text: str | None) -> list[str]:
-    """The text cut before spaces, each chunk to be split by the pattern on its own.
+    """The text cut at its spaces, each chunk to be split by the pattern on its own (see `chunk_text`).
 
     A word takes in one space before it and none later, so such cuts fall between
     words, unless the space follows other white space: then the text stays whole.
     """
     if not text:
         return []
-    first, *others = text.split(" ")
-    if "" in others[:-1] or (others and (first[-1:].isspace() or any(c[-1:].isspace() for c in others[:-1]))):
-        return [text]
-    return ([first] if first else []) + [" " + c for c in others]
+    if _SPACE_AFTER_SPACE.search(text):
+        return [text + " "]
+    chunks = text.split(" ")
+    chunks[0] += " "
+    return chunks
+
+
+def chunk_text(chunk: str) -> str:
+    """The text of a chunk: the first of a text is marked by a space at its end, all others lack the one before them."""
+    return chunk[:-1] if chunk[-1:] == " " else " " + chunk
 
 
 def _word_keys(words: list[str]) -> np.ndarray:
@@ -163,7 +172,7 @@ def word_level(texts: DataFrame, ranks: dict[bytes, int], text_col: str = "text"
                 if len(seen) > _KNOWN_CHUNKS:
                     seen.clear()
                 seen |= fresh
-                words = list(set().union(*map(find, fresh)))
+                words = list(set().union(*map(find, map(chunk_text, fresh))))
                 coded = [w.encode() for w in words]
                 offsets = np.concatenate([[0], np.cumsum(np.fromiter(map(len, coded), dtype=np.int64, count=len(coded)))])
                 units = byte_ids[np.frombuffer(b"".join(coded), dtype=np.uint8)]
@@ -181,25 +190,21 @@ def word_level(texts: DataFrame, ranks: dict[bytes, int], text_col: str = "text"
     return write_level(encoded.mapInArrow(level_rows, "key long, value long"), "bpe-level", "<i8")
 
 
-def encode_words(words: list[str], level: Level) -> list[bytes]:
-    """Ids of words that the level holds, as little-endian unsigned 32-bit integers."""
+def encode_words(words: list[str], level: Level) -> tuple[np.ndarray, np.ndarray]:
+    """(ids, ends): the ids of all words, which the level must hold, in one array, and where each word's ids end in it."""
     hashes, open_words, part = _word_keys(words), np.arange(len(words)), 0
-    owners, places, found = [], [], []
+    order, found = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
     while len(open_words):
         coded = level.find(_part_keys(hashes[open_words], part))[1].astype(np.int64)
         for k in range(_IDS_PER_VALUE):
             own = (coded >> k * _ID_BITS & (1 << _ID_BITS) - 1) - 1
             there = own >= 0
-            owners.append(open_words[there])
-            places.append(np.full(int(there.sum()), part * _IDS_PER_VALUE + k))
+            order.append(open_words[there])
             found.append(own[there])
         open_words, part = open_words[coded >= _MORE], part + 1
-    if not words:
-        return []
-    owner = np.concatenate(owners)
-    ids = np.concatenate(found)[np.lexsort((np.concatenate(places), owner))].astype("<u4").tobytes()
-    ends = (np.cumsum(np.bincount(owner, minlength=len(words))) * 4).tolist()
-    return [ids[begin:end] for begin, end in zip([0, *ends], ends)]
+    owner = np.concatenate(order)
+    ids = np.concatenate(found)[np.argsort(owner, kind="stable")]
+    return ids, np.cumsum(np.bincount(owner, minlength=len(words)))
 
 
 def encode_and_decode(docs: DataFrame, ranks: dict[bytes, int], id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -210,10 +215,9 @@ def encode_and_decode(docs: DataFrame, ranks: dict[bytes, int], id_col: str = "d
     square of its length.
     """
     level = word_level(docs, ranks, text_col)
-    pieces = {rank: piece for piece, rank in ranks.items()}
-
-    def decode(ids: bytes) -> bytes:
-        return b"".join(map(pieces.__getitem__, np.frombuffer(ids, dtype="<u4").tolist()))
+    pieces: list[bytes | None] = [None] * (max(ranks.values()) + 1)
+    for piece, rank in ranks.items():
+        pieces[rank] = piece
 
     def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         import regex
@@ -222,13 +226,20 @@ def encode_and_decode(docs: DataFrame, ranks: dict[bytes, int], id_col: str = "d
         ids: dict[str, bytes] = {}
         decoded: dict[str, bytes] = {}
 
+        binary = pa.array(pieces, pa.binary())
+
         def learn(chunks: Iterable[str]) -> None:
-            split = {c: find(c) for c in chunks}
+            split = {c: find(chunk_text(c)) for c in chunks}
             words = list(set().union(*split.values()))
-            coded = dict(zip(words, encode_words(words, level)))
+            coded, ends = encode_words(words, level)
+            offsets = np.concatenate([[0], ends])
+            joined = pc.binary_join(pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), binary.take(pa.array(coded))), b"")
+            word_bytes = dict(zip(words, joined.to_pylist()))
+            flat, cuts = coded.astype("<u4").tobytes(), (offsets * 4).tolist()
+            word_ids = {w: flat[begin:end] for w, begin, end in zip(words, cuts, cuts[1:])}
             for chunk, parts in split.items():
-                ids[chunk] = b"".join(map(coded.__getitem__, parts))
-                decoded[chunk] = decode(ids[chunk])
+                ids[chunk] = b"".join(map(word_ids.__getitem__, parts))
+                decoded[chunk] = b"".join(map(word_bytes.__getitem__, parts))
 
         for batch in batches:
             for at in range(0, batch.num_rows, _TEXTS_AT_ONCE):

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import hashlib
+import itertools
 import math
 import os
+import re
 import zlib
 from collections import Counter, defaultdict
 
@@ -130,6 +132,28 @@ def test_secrets_are_found_and_masked(spark):
     assert masked[0] == "é [SECRET]' and [SECRET]; token=abc [SECRET] end" and masked[1] is None and masked[3] == texts[3]
 
 
+def test_byte_bpe_chunks_split_like_the_whole_text():
+    split = re.compile(r"'s| ?[a-z]+| ?[0-9]+| ?[^\sa-z0-9]+|\s+(?!\S)|\s+").findall
+    for n in range(6):
+        for text in map("".join, itertools.product(" \na1'", repeat=n)):
+            assert [w for c in byte_bpe.text_chunks(text) for w in split(byte_bpe.chunk_text(c))] == split(text)
+
+
+def test_byte_bpe_rank_table_holds_exactly_the_joining_pairs():
+    ranks = {b"a": 0, b"b": 1, b"c": 2, b"ab": 3, b"bc": 4, b"abc": 5}
+    table = byte_bpe.rank_table(ranks)
+    names = {rank: piece for piece, rank in ranks.items()}
+    for left, right in itertools.product(names, [-1, *names]):
+        place = table[left] + right
+        found = int(table[place]) ^ left << 17 if place < len(table) else 1 << 17
+        assert (found if found < 1 << 17 else None) == (ranks.get(names[left] + names[right]) if right >= 0 else None)
+
+
+def test_byte_bpe_of_an_empty_table(spark):
+    needs_tokenizers()
+    assert byte_bpe.encode_and_decode(spark.createDataFrame([], "doc_id long, text string"), byte_bpe.load_ranks()).collect() == []
+
+
 def test_byte_bpe_round_trip(spark, odd):
     needs_tokenizers()
     import tiktoken
@@ -137,11 +161,10 @@ def test_byte_bpe_round_trip(spark, odd):
     ranks = byte_bpe.load_ranks()
     plain = tiktoken.Encoding("own", pat_str=byte_bpe.PATTERN, mergeable_ranks=ranks, special_tokens={})
     want = Counter()
-    short = odd.filter("text IS NULL OR length(text) < 4000 OR text LIKE 'word%'")
-    for _, doc_id, text in short.collect():
+    for _, doc_id, text in odd.collect():
         ids = plain.encode_ordinary(text or "")
         want[doc_id, len(ids), hashlib.sha256(np.array(ids, dtype="<u4").tobytes()).hexdigest(), hashlib.sha256((text or "").encode()).hexdigest()] += 1
-    assert Counter(map(tuple, byte_bpe.encode_and_decode(short, ranks).collect())) == want
+    assert Counter(map(tuple, byte_bpe.encode_and_decode(odd, ranks).collect())) == want
 
 
 def test_chats_keep_maximal_conversations(spark):
