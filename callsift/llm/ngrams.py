@@ -1,14 +1,14 @@
 """Language-model scores from an n-gram trie in memory-mapped levels.
 
 The first level holds every word of the training texts by its hash, with its
-count; a word's place in it is its number.  The second holds the pairs of
-neighbouring words that occur at least `LEAST_PAIRS` times, keyed by the number
-of the first and then of the second word, so that all successors of a context
-lie in one run.  Both are Elias-Fano coded (see `levels`).
+count; a word's place in it is its number.  The second holds every pair of
+neighbouring words, keyed by the number of the first and then of the second word,
+so that all successors of a context lie in one run.  Both are Elias-Fano coded
+(see `levels`).
 
 Probabilities are smoothed by absolute discounting: a successor keeps its count
-less `DISCOUNT`, and what a context gives up, rarer pairs included, is spread over
-all words by their own frequency.  Discounted counts are stored as 16-bit steps
+less `DISCOUNT`, and what a context gives up is spread over all words by their own
+frequency.  Discounted counts are stored as 16-bit steps
 on a logarithmic scale.
 
 Words are known by 63 bits of their hash.  Counts cover all training texts.
@@ -30,7 +30,6 @@ from callsift.sources.staging import staged
 from callsift.sources.tables import read_table
 
 FOLDS, HELD_OUT_FOLD = 5, 1
-LEAST_PAIRS = 2
 DISCOUNT = 0.75
 _END = 0
 _WORD_BITS = 31
@@ -126,7 +125,7 @@ def train_ngram_model(texts: DataFrame, text_col: str = "text") -> NgramModel:
             inside[ends[:-1] - 1] = False
             yield _counts((numbers[:-1] << _WORD_BITS | numbers[1:])[inside])
 
-    pairs = binary.mapInArrow(pair_counts, "key long, n long").groupBy("key").agg(F.sum("n").alias("n")).filter(F.col("n") >= LEAST_PAIRS)
+    pairs = binary.mapInArrow(pair_counts, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
     pairs = staged(pairs, "pair-counts")
     kept = pairs.groupBy(F.shiftright("key", _WORD_BITS).alias("key")).agg(_steps(F.sum(F.col("n") - DISCOUNT)).alias("value"))
     listed = pairs.select("key", _steps(F.col("n") - DISCOUNT).alias("value"))

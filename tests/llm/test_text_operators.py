@@ -201,6 +201,15 @@ def test_ngram_scores(spark, odd):
     assert every[0] < 1 and ngrams.score_texts(odd, model).count() == odd.count()
 
 
+def test_ngram_pairs_seen_once_count(spark):
+    model = ngrams.train_ngram_model(frame(spark, ["a b a b a c", "a b"]))
+    a, c, end = ((n + 0.5) / (10 + 0.5 * 5) for n in (4, 1, 2))
+    # After "a" came "b" three times and "c" once; after "c" the text ended.
+    c_after_a = 0.25 / 4 + (1 - (2.25 + 0.25) / 4) * c
+    end_after_c = 0.25 + 0.75 * end
+    assert model.score([b"a c"])["score"][0] == pytest.approx(math.log10(a * c_after_a * end_after_c), abs=1e-3)
+
+
 def test_language_on_held_out_texts(spark):
     words = {"xx": ["lorem", "ipsum", "dolor"], "yy": ["ßäö", "kräx", "zwölf"]}
     texts = [(i, " ".join(words[lang] * (1 + i % 5)), lang) for i in range(200) for lang in [("xx", "yy")[i % 2]]]
