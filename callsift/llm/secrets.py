@@ -7,14 +7,15 @@ each against what ordinary text of that length and alphabet would show:
 - uniformity: the chi-squared statistic of its characters over the alphabet of
   the inferred encoding, which ordinary text drives up by its common letters;
 - runs: how often it changes between digits, capitals and small letters,
-  which ordinary text rarely does;
+  which ordinary text rarely does between the separators of a path or name;
 - serial correlation: neighbouring characters must not depend on each other.
 
 The first two give a p-value for "this is ordinary text".  Since the number of
 tokens tested grows with the corpus and short tokens carry little evidence, the
 cut-off comes from the Benjamini-Hochberg procedure over the whole corpus,
-separately for each class of lengths: of the tokens reported at most
-`FALSE_DISCOVERIES` are expected to be ordinary.
+separately for each class of lengths: of the different tokens reported at most
+`FALSE_DISCOVERIES` are expected to be ordinary.  Copies of a token are one test,
+so a common path or name does not vouch for itself.
 
 Everything is built from Spark's own functions.  Positions count code points.
 """
@@ -115,7 +116,11 @@ def _evidence(t: Column) -> Column:
     uniform = (expected - chi) / spread
 
     shapes = F.regexp_replace(F.regexp_replace(F.regexp_replace(token, "[a-z]+", "a"), "[A-Z]+", "A"), "[0-9]+", "0")
-    runs = (F.length(shapes) - 1 - TEXT_CHANGES * (n - 1)) / F.sqrt(TEXT_CHANGES * (1 - TEXT_CHANGES) * (n - 1))
+    # Only neighbours that are both letters or digits count: a change across a separator says nothing.
+    parts = F.length(F.regexp_replace(F.regexp_replace(shapes, "[aA0]+", "a"), "[^a]", ""))
+    changes = F.length(F.regexp_replace(shapes, "[^aA0]", "")) - parts
+    pairs = F.length(F.regexp_replace(token, "[^A-Za-z0-9]", "")) - parts
+    runs = (changes - TEXT_CHANGES * pairs) / F.sqrt(TEXT_CHANGES * (1 - TEXT_CHANGES) * F.greatest(pairs, F.lit(1)))
 
     variance = m["squares"] - m["sum"] * m["sum"] / n
     first = F.position(F.substring(token, 1, 1), t["alphabet"]).cast("double")
@@ -129,8 +134,8 @@ def _length_class(length: Column) -> Column:
 
 
 def _cut_offs(candidates: DataFrame) -> dict[int, float]:
-    """For each length class the least evidence (in tenths) that the Benjamini-Hochberg procedure accepts."""
-    counted = candidates.groupBy("class", "tenths").count()  # at most a few hundred rows for each class
+    """For each length class the least evidence (in tenths) that the Benjamini-Hochberg procedure accepts; equal tokens are one test."""
+    counted = candidates.distinct().groupBy("class", "tenths").count()  # at most a few hundred rows for each class
     above = Window.partitionBy("class").orderBy(F.desc("tenths"))
     every = Window.partitionBy("class")
     ranked = counted.select("class", "tenths", F.sum("count").over(above).alias("rank"), F.sum("count").over(every).alias("tests"))
@@ -169,13 +174,14 @@ def find_secrets(docs: DataFrame, text_col: str = "text", keep_text: bool = True
         measured,
         lambda t: F.struct(
             *place(t),
+            F.xxhash64(t["token"]).alias("hash"),
             _length_class(t["end"] - t["start"]).alias("class"),
             F.least(F.floor(10 * _evidence(t)), F.lit(300)).cast("int").alias("tenths"),
         ),
     )
     tested = shaped.withColumn("_tokens", judged)
     judged_docs = staged(tested if keep_text else tested.drop(text_col), "secret-candidates")
-    least = _cut_offs(judged_docs.select(F.explode("_tokens").alias("t")).select("t.class", "t.tenths"))
+    least = _cut_offs(judged_docs.select(F.explode("_tokens").alias("t")).select("t.hash", "t.class", "t.tenths"))
     cut_off = F.create_map(*[F.lit(x) for pair in (least | {-1: 0}).items() for x in pair])
     random = F.transform(
         F.filter("_tokens", lambda t: F.coalesce(t["tenths"] >= cut_off[t["class"]], F.lit(False))), lambda t: F.struct(t["start"], t["end"], t["kind"])

@@ -132,6 +132,15 @@ def test_secrets_are_found_and_masked(spark):
     assert masked[0] == "é [SECRET]' and [SECRET]; token=abc [SECRET] end" and masked[1] is None and masked[3] == texts[3]
 
 
+def test_repeated_ordinary_tokens_are_no_secrets(spark):
+    # A key, paths and names made up for the test.
+    key, path, name = "Kj8sQ2pLx9VbN4mTz7RwYc3HfD6gUe1AoXi5Zk0P", "org/licenses/LICENSE-2", "getHttpResponseCode2"
+    plain = ["-".join(words) for words in itertools.permutations(["river", "garden", "winter", "letter", "summer"], 4)]
+    texts = [*plain, *[f"see {path}"] * 100, *[f"call {name}"] * 100, f"use {key}"]
+    found = [r["doc_id"] for r in secrets.find_secrets(frame(spark, texts)).collect() if r["secret_spans"]]
+    assert found == [len(texts) - 1]
+
+
 def test_byte_bpe_chunks_split_like_the_whole_text():
     split = re.compile(r"'s| ?[a-z]+| ?[0-9]+| ?[^\sa-z0-9]+|\s+(?!\S)|\s+").findall
     for n in range(6):
