@@ -1,8 +1,9 @@
 """Finding secrets in texts: known shapes, and other tokens that look random.
 
 Known shapes are assignments to a password-like name, access-key ids and long
-hexadecimal strings.  Every other long token goes through a battery of tests,
-each against what ordinary text of that length and alphabet would show:
+hexadecimal strings.  Every other long token, and every long part of a token that
+a known shape leaves over, goes through a battery of tests, each against what
+ordinary text of that length and alphabet would show:
 
 - uniformity: the chi-squared statistic of its characters over the alphabet of
   the inferred encoding, which ordinary text drives up by its common letters;
@@ -33,7 +34,8 @@ ASSIGN_LEAST = 6
 # A run of 24 or more of these characters is the same span whether the length is asked for at once or afterwards.
 ACCESS = r"AKIA[A-Z0-9]{16,}"
 HEX = r"[0-9a-f]{24,}"
-TOKEN = r"[A-Za-z0-9+/_=-]{20,}"
+TOKEN_LEAST = 20
+TOKEN = rf"[A-Za-z0-9+/_=-]{{{TOKEN_LEAST},}}"
 KINDS = ("assign", "access", "hex", "random")
 MASK = "[SECRET]"
 
@@ -73,6 +75,19 @@ def _spans(text: Column, pattern: str, kind: str, least_group: int = 0) -> Colum
     return F.when(text.rlike(pattern), F.aggregate(pieces, start, step, lambda done: done["found"])).otherwise(F.array().cast(_SPAN))
 
 
+def _left_over(token: Column, spans: Column) -> Column:
+    """The parts of a token outside the spans, which are in order, that are long enough to be tokens themselves."""
+    start = F.struct(token["start"].alias("at"), F.array().cast(_SPAN).alias("found"))
+
+    def part(done: Column, end: Column) -> Column:
+        found = F.array(F.struct(done["at"].alias("start"), end.alias("end"), token["kind"].alias("kind")))
+        return F.when(end - done["at"] >= TOKEN_LEAST, F.concat(done["found"], found)).otherwise(done["found"])
+
+    touching = F.filter(spans, lambda s: (s["start"] < token["end"]) & (token["start"] < s["end"]))
+    step = lambda done, s: F.struct(F.greatest(done["at"], s["end"]).alias("at"), part(done, s["start"]).alias("found"))
+    return F.aggregate(touching, start, step, lambda done: part(done, token["end"]))
+
+
 def _normal_tail(z: Column) -> Column:
     """-log10 of the upper tail of the normal distribution, zero below the mean."""
     z = F.greatest(z, F.lit(0.0))
@@ -148,15 +163,14 @@ def find_secrets(docs: DataFrame, text_col: str = "text", keep_text: bool = True
 
     Without `keep_text` the text is left out of the result, and so of the intermediate table.
 
-    Known shapes are always reported; random-looking tokens where they touch
-    none of those.  A null text has no span.  All rows and columns are kept; a
+    Known shapes are always reported; random-looking tokens as far as they lie
+    outside those.  A null text has no span.  All rows and columns are kept; a
     column named `secret_spans` is replaced.
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
-    shaped = docs.withColumn("secret_spans", F.concat(_spans(text, ASSIGN, "assign", ASSIGN_LEAST), _spans(text, ACCESS, "access"), _spans(text, HEX, "hex")))
-    tokens = F.filter(
-        _spans(text, TOKEN, "random"), lambda t: ~F.exists("secret_spans", lambda s: (s["start"] < t["end"]) & (t["start"] < s["end"]))
-    )
+    known = F.concat(_spans(text, ASSIGN, "assign", ASSIGN_LEAST), _spans(text, ACCESS, "access"), _spans(text, HEX, "hex"))
+    shaped = docs.withColumn("secret_spans", F.array_sort(known))
+    tokens = F.flatten(F.transform(_spans(text, TOKEN, "random"), lambda t: _left_over(t, F.col("secret_spans"))))
     place = lambda t: [t["start"].alias("start"), t["end"].alias("end"), t["kind"].alias("kind")]
     read = F.transform(tokens, lambda t: F.struct(*place(t), F.substring(text, t["start"] + 1, t["end"] - t["start"]).alias("token")))
     coded = F.transform(read, lambda t: F.struct(*place(t), t["token"].alias("token"), _alphabet(t["token"]).alias("alphabet")))

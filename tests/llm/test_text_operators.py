@@ -141,6 +141,14 @@ def test_repeated_ordinary_tokens_are_no_secrets(spark):
     assert found == [len(texts) - 1]
 
 
+def test_secrets_beside_known_shapes_are_found(spark):
+    # Keys made up for the test.
+    hexadecimal, key = "9f8a6b0c1d2e3f4a5b6c7d8e9f8a6b0c", "Kj8sQ2pLx9VbN4mTz7RwYc3HfD6gUe1AoXi5Zk0P"
+    found = secrets.find_secrets(frame(spark, [f"use {hexadecimal}-{key} now", f"use {key}/{hexadecimal}/{key[::-1]} now", f"use {hexadecimal}-short now"]))
+    masked = {r[0]: r[1] for r in found.select("doc_id", secrets.mask_secrets(found)).collect()}
+    assert masked == {0: "use [SECRET][SECRET] now", 1: "use [SECRET][SECRET][SECRET] now", 2: "use [SECRET]-short now"}
+
+
 def test_byte_bpe_chunks_split_like_the_whole_text():
     split = re.compile(r"'s| ?[a-z]+| ?[0-9]+| ?[^\sa-z0-9]+|\s+(?!\S)|\s+").findall
     for n in range(6):
