@@ -115,3 +115,18 @@ def test_a_long_chain_is_one_component(spark):
     got = connected_components(edges).collect()
     assert {r["component"] for r in got if r["node"].startswith("n")} == {"n0000"} and len(got) == 251
     assert [(r["node"], r["component"]) for r in got if r["node"] == "y"] == [("y", "x")]
+
+
+def test_lines_of_a_large_file_are_numbered_by_block(spark, tmp_path):
+    (tmp_path / "calls.jsonl").write_text("".join(f'{{"n": {i}}}\n' + "\n" * (i % 3 == 0) for i in range(4000)))
+    settings = {"spark.sql.files.maxPartitionBytes": "4096", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    before = {k: spark.conf.get(k) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        rows = raw.read_record_files(spark, str(tmp_path)).select("line_no", "payload", F.spark_partition_id().alias("task")).collect()
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    assert sorted((r["line_no"], r["payload"]) for r in rows) == [(i, f'{{"n": {i}}}') for i in range(4000)]
+    assert len({r["task"] for r in rows}) > 1
