@@ -7,7 +7,7 @@ frequent are ever counted, and a pair of numbers stands for it without loss.
 
 Pairs are counted in counting quotient filters (see `quotient_filter`).  Every batch of texts
 builds one for each shard; a shard merges those of all batches, numbers the phrases that are
-frequent, and tells each batch which of its entries they are.  The number of shards grows with
+frequent, and tells each batch which of its entries they are.  Words are numbered alike.  The number of shards grows with
 the texts.  No task holds more than a batch or a shard, and no list of phrases is broadcast.
 """
 
@@ -19,6 +19,7 @@ from itertools import count
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -75,6 +76,37 @@ def _in_batches(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_pylist([_batch(*item)], schema)
 
 
+_NUMBERED = "batch long, numbers binary"
+_REPLY = "batch long, shard long, places binary, numbers binary"
+
+
+def _numbered_batch(batch: int, numbers: np.ndarray) -> pa.RecordBatch:
+    return pa.RecordBatch.from_pydict({"batch": pa.array([batch], pa.int64()), "numbers": pa.array([qf.pack(numbers)], pa.binary())})
+
+
+def _numbers(totals: np.ndarray, shard: int, shard_bits: int, least: int) -> tuple[np.ndarray, np.ndarray]:
+    """(places of the frequent entries of a shard, number of every entry): numbers differ between shards, and the others have zero."""
+    frequent = np.nonzero(totals >= least)[0]
+    number = np.zeros(len(totals), dtype=np.uint64)
+    number[frequent] = (np.arange(len(frequent), dtype=np.uint64) << np.uint64(shard_bits) | np.uint64(shard)) + np.uint64(1)
+    return frequent, number
+
+
+def _answers(batches: list[int], shard: int, places: list[np.ndarray], found: list[np.ndarray], entries: dict[str, pa.Array]) -> pa.Table:
+    """What a shard found: a row for each frequent entry, and one for each batch that has some, with their places and numbers there."""
+    replies = [(b, shard, qf.pack(p[f > 0]), qf.pack(f[f > 0])) for b, p, f in zip(batches, places, found) if f.any()]
+    kinds = {"batch": pa.int64(), "shard": pa.int64(), "places": pa.binary(), "numbers": pa.binary()}
+    columns = zip(*replies) if replies else [[]] * len(kinds)
+    size = len(entries["number"])
+    answers = {name: pa.chunked_array([pa.array(column, kind), pa.nulls(size, kind)]) for (name, kind), column in zip(kinds.items(), columns)}
+    return pa.table(answers | {name: pa.chunked_array([pa.nulls(len(replies), column.type), column]) for name, column in entries.items()})
+
+
+def _replies(counted: DataFrame) -> DataFrame:
+    """(batch, replies of all shards)"""
+    return counted.filter("batch IS NOT NULL").groupBy("batch").agg(F.collect_list(F.struct("shard", "places", "numbers")).alias("replies"))
+
+
 def _pairs(numbers: np.ndarray, bits: int) -> tuple[np.ndarray, qf.Pairs]:
     """(where, pairs): neighbouring numbers that both stand for something; zero does not."""
     where = np.nonzero((numbers[:-1] > 0) & (numbers[1:] > 0))[0]
@@ -114,31 +146,16 @@ def _count_pairs(numbered: DataFrame, bits: int, shard_bits: int, least: int) ->
         pairs = qf.Pairs(*(np.concatenate(half) for half in zip(*(p for p, _ in stored))))
         distinct, order, starts = qf.grouped(pairs)
         totals = np.add.reduceat(np.concatenate([c for _, c in stored])[order], starts).astype(np.int64)
-        frequent = np.nonzero(totals >= least)[0]
-        number = np.zeros(len(totals), dtype=np.uint64)
-        number[frequent] = (np.arange(len(frequent), dtype=np.uint64) << np.uint64(shard_bits) | np.uint64(shard)) + np.uint64(1)
+        frequent, number = _numbers(totals, shard, shard_bits, least)
         entries = np.empty(len(order), dtype=np.uint64)
         entries[order] = np.repeat(number, np.diff(starts, append=len(order)))
         found = np.split(entries, np.cumsum([len(c) for _, c in stored])[:-1])
-        replies = [(b, shard, qf.pack(np.nonzero(f)[0]), qf.pack(f[f > 0])) for b, f in zip(batches, found) if f.any()]
         first, last = qf.restore(qf.Pairs(distinct.high[frequent], distinct.low[frequent]), bits)
-        blank = [None] * len(frequent)
-        batch, shards, places, numbers = (list(column) for column in zip(*replies)) if replies else ([], [], [], [])
-        none = [None] * len(replies)
-        return pa.table({
-            "batch": pa.array(batch + blank, pa.int64()),
-            "shard": pa.array(shards + blank, pa.int64()),
-            "places": pa.array(places + blank, pa.binary()),
-            "numbers": pa.array(numbers + blank, pa.binary()),
-            "first": pa.array(none + first.tolist(), pa.int64()),
-            "last": pa.array(none + last.tolist(), pa.int64()),
-            "number": pa.array(none + number[frequent].tolist(), pa.int64()),
-            "a": pa.array(none + totals[frequent].tolist(), pa.int64()),
-        })
+        columns = {"first": first, "last": last, "number": number[frequent], "a": totals[frequent]}
+        return _answers(batches, shard, [np.arange(len(f)) for f in found], found, {name: pa.array(column, pa.int64()) for name, column in columns.items()})
 
     filters = numbered.mapInArrow(build, "shard long, batch long, " + ", ".join(f"{name} binary" for name in qf.Filter._fields))
-    schema = "batch long, shard long, places binary, numbers binary, first long, last long, number long, a long"
-    return staged(filters.groupBy("shard").applyInArrow(merge, schema), "phrase-counts")
+    return staged(filters.groupBy("shard").applyInArrow(merge, f"{_REPLY}, first long, last long, number long, a long"), "phrase-counts")
 
 
 def _renumbered(numbered: DataFrame, counted: DataFrame, bits: int, shard_bits: int) -> DataFrame:
@@ -156,35 +173,66 @@ def _renumbered(numbered: DataFrame, counted: DataFrame, bits: int, shard_bits:
                     new[bounds[reply["shard"]] + qf.unpack(reply["places"]).astype(np.int64)] = qf.unpack(reply["numbers"])
                 longer = np.zeros(len(numbers), dtype=np.uint64)
                 longer[where[order]] = np.repeat(new, np.diff(starts, append=len(order)))
-                yield pa.RecordBatch.from_pydict({"batch": pa.array([row["batch"]], pa.int64()), "numbers": pa.array([qf.pack(longer)], pa.binary())})
+                yield _numbered_batch(row["batch"], longer)
+
+    return staged(numbered.join(_replies(counted), "batch").mapInArrow(renumber, _NUMBERED), "phrase-numbers")
 
-    replies = counted.filter("batch IS NOT NULL").groupBy("batch").agg(F.collect_list(F.struct("shard", "places", "numbers")).alias("replies"))
-    return staged(numbered.join(replies, "batch").mapInArrow(renumber, "batch long, numbers binary"), "phrase-numbers")
 
+def _numbered_words(batches: DataFrame, shard_bits: int, least: int) -> tuple[DataFrame, DataFrame]:
+    """(frequent words, batches with the numbers of theirs); words meet in the shard of their hash."""
 
-def _numbered_words(batches: DataFrame, least: int) -> tuple[DataFrame, DataFrame]:
-    """(frequent words, batches with the numbers of theirs)."""
-    occurring = batches.select("batch", "language", F.posexplode(F.arrays_zip("words", "counts")).alias("place", "word"))
-    occurring = occurring.select("batch", "language", "place", F.col("word.words").alias("word"), F.col("word.counts").alias("n")).filter("n > 0")
-    totals = occurring.groupBy("language", "word").agg(F.sum("n").alias("a")).filter(F.col("a") >= least)
-    words = staged(totals.withColumn("id", F.monotonically_increasing_id()), "phrase-words")
-    # Ids are a partition's number above 33 bits for the row in it; turned round, they leave few gaps.
-    partition, row = F.shiftright("id", 33), F.col("id").bitwiseAND((1 << 33) - 1)
-    partitions = (words.agg(F.max(partition)).first()[0] or 0) + 1
-    words = words.select("language", "word", "a", (row * partitions + partition + 1).alias("number"))
+    def deal(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in rows:
+            for row in part.select(["batch", "language", "words", "counts"]).to_pylist():
+                hashes = np.fromiter((xxhash.xxh64_intdigest(w) for w in row["words"]), dtype=np.uint64, count=len(row["words"]))
+                shards = hashes & np.uint64((1 << shard_bits) - 1)
+                words, counts = pa.array(row["words"]), np.array(row["counts"])
+                order = np.argsort(shards, kind="stable")
+                order = order[counts[order] > 0]
+                filled, starts = np.unique(shards[order], return_index=True)
+                places = np.split(order, starts[1:]) if len(order) else []
+                yield pa.RecordBatch.from_pydict({
+                    "shard": pa.array(filled, pa.int64()),
+                    "batch": pa.array([row["batch"]] * len(filled), pa.int64()),
+                    "language": pa.array([row["language"]] * len(filled), pa.string()),
+                    "places": pa.array([qf.pack(p) for p in places], pa.binary()),
+                    "counts": pa.array([qf.pack(counts[p]) for p in places], pa.binary()),
+                    "words": pa.array([words.take(pa.array(p)) for p in places], pa.list_(pa.string())),
+                })
+
+    def merge(lists: pa.Table) -> pa.Table:
+        shard = lists.column("shard")[0].as_py()
+        places = [qf.unpack(blob) for blob in lists.column("places").to_pylist()]
+        words = lists.column("words").combine_chunks().flatten().dictionary_encode()
+        languages = lists.column("language").combine_chunks().dictionary_encode()
+        language = np.repeat(languages.indices.to_numpy(), [len(p) for p in places]).astype(np.int64)
+        keys, entries = np.unique(language * len(words.dictionary) + words.indices.to_numpy(), return_inverse=True)
+        counts = np.concatenate([qf.unpack(blob) for blob in lists.column("counts").to_pylist()])
+        totals = np.zeros(len(keys), dtype=np.int64)
+        np.add.at(totals, entries, counts.astype(np.int64))
+        frequent, number = _numbers(totals, shard, shard_bits, least)
+        found = np.split(number[entries], np.cumsum([len(p) for p in places])[:-1])
+        which, what = np.divmod(keys[frequent], len(words.dictionary))
+        return _answers(lists.column("batch").to_pylist(), shard, places, found, {
+            "language": languages.dictionary.take(pa.array(which)),
+            "word": words.dictionary.take(pa.array(what)),
+            "number": pa.array(number[frequent], pa.int64()),
+            "a": pa.array(totals[frequent], pa.int64()),
+        })
 
     def number(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in rows:
-            for batch, blob, found in zip(*(part.column(name) for name in ("batch", "tokens", "found"))):
-                tokens = qf.unpack(blob.as_py()).astype(np.int64)
+            for row in part.to_pylist():
+                tokens = qf.unpack(row["tokens"]).astype(np.int64)
                 numbers = np.zeros(tokens.max() + 1, dtype=np.uint64)
-                places, values = (found.values.field(name).to_numpy() for name in ("place", "number"))
-                numbers[places] = values
-                yield pa.RecordBatch.from_pydict({"batch": pa.array([batch.as_py()], pa.int64()), "numbers": pa.array([qf.pack(numbers[tokens])], pa.binary())})
+                for reply in row["replies"]:
+                    numbers[qf.unpack(reply["places"]).astype(np.int64)] = qf.unpack(reply["numbers"])
+                yield _numbered_batch(row["batch"], numbers[tokens])
 
-    found = occurring.join(words, ["language", "word"]).groupBy("batch").agg(F.collect_list(F.struct("place", "number")).alias("found"))
-    numbered = batches.select("batch", "tokens").join(found, "batch").mapInArrow(number, "batch long, numbers binary")
-    return words, staged(numbered, "phrase-numbers")
+    dealt = batches.mapInArrow(deal, "shard long, batch long, language string, places binary, counts binary, words array<string>")
+    counted = staged(dealt.groupBy("shard").applyInArrow(merge, f"{_REPLY}, language string, word string, number long, a long"), "phrase-words")
+    numbered = batches.select("batch", "tokens").join(_replies(counted), "batch").mapInArrow(number, _NUMBERED)
+    return counted.filter("batch IS NULL").select("language", "word", "a", "number"), staged(numbered, "phrase-numbers")
 
 
 def frequent_phrases(docs: DataFrame, text_col: str = "text", language_col: str = "lang", least: int = LEAST_COUNT, most_words: int = MOST_WORDS) -> DataFrame:
@@ -199,11 +247,11 @@ def frequent_phrases(docs: DataFrame, text_col: str = "text", language_col: str
     batches = staged(texts.mapInArrow(_in_batches, _BATCHES).withColumn("batch", F.monotonically_increasing_id()), "phrase-texts")
     totals = batches.groupBy("language").agg(F.sum("n").alias("n"))
     shard_bits = ((batches.agg(F.sum("n")).first()[0] or 0) // _WORDS_PER_SHARD).bit_length()
-    words, numbered = _numbered_words(batches, least)
+    words, numbered = _numbered_words(batches, shard_bits, least)
     none = F.array().cast("array<long>")
     known = words.select("number", "language", F.col("word").alias("phrase"), F.col("word").alias("ending"), "a", none.alias("firsts"), none.alias("rests"))
     levels = []
-    for _ in range(2, most_words + 1):
+    for size in range(2, most_words + 1):
         bits = max((known.agg(F.max("number")).first()[0] or 0).bit_length(), shard_bits, 1)
         counted = _count_pairs(numbered, bits, shard_bits, least)
         pairs = counted.filter("batch IS NULL").select("first", "last", F.col("number").alias("pair"), F.col("a").alias("together"))
@@ -222,7 +270,8 @@ def frequent_phrases(docs: DataFrame, text_col: str = "text", language_col: str
         ), "phrases")
         covering = longer.select(F.explode(F.array("first", "last")).alias("number"), "a").distinct().withColumn("within", F.lit(True))
         levels.append(known.join(covering, ["number", "a"], "left"))
-        numbered = _renumbered(numbered, counted, bits, shard_bits)
+        if size < most_words:
+            numbered = _renumbered(numbered, counted, bits, shard_bits)
         known = longer.drop("first", "last")
     levels.append(known.withColumn("within", F.lit(False)))
     phrases = levels[1]
