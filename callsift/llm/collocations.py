@@ -14,11 +14,12 @@ the texts.  No task holds more than a batch or a shard, and no list of phrases i
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import count
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -76,12 +77,19 @@ def _in_batches(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_pylist([_batch(*item)], schema)
 
 
-_NUMBERED = "batch long, numbers binary"
 _REPLY = "batch long, shard long, places binary, numbers binary"
 
 
-def _numbered_batch(batch: int, numbers: np.ndarray) -> pa.RecordBatch:
-    return pa.RecordBatch.from_pydict({"batch": pa.array([batch], pa.int64()), "numbers": pa.array([qf.pack(numbers)], pa.binary())})
+def _answered(batches: DataFrame, counted: DataFrame, renumber: Callable[[pa.Table, pa.Table], pa.Table]) -> DataFrame:
+    """Every batch that got replies, renumbered by them."""
+    replies = counted.filter("batch IS NOT NULL").select("batch", "shard", "places", "numbers")
+    told = batches.groupBy("batch").cogroup(replies.groupBy("batch"))
+    return staged(told.applyInArrow(renumber, "batch long, numbers binary").filter("numbers IS NOT NULL"), "phrase-numbers")
+
+
+def _numbered_batch(rows: pa.Table, numbers: np.ndarray) -> pa.Table:
+    """The batch of `rows` with its new numbers, null where none is left."""
+    return pa.table({"batch": rows.column("batch"), "numbers": pa.array([qf.pack(numbers) if numbers.any() else None], pa.binary())})
 
 
 def _numbers(totals: np.ndarray, shard: int, shard_bits: int, least: int) -> tuple[np.ndarray, np.ndarray]:
@@ -102,11 +110,6 @@ def _answers(batches: list[int], shard: int, places: list[np.ndarray], found: li
     return pa.table(answers | {name: pa.chunked_array([pa.nulls(len(replies), column.type), column]) for name, column in entries.items()})
 
 
-def _replies(counted: DataFrame) -> DataFrame:
-    """(batch, replies of all shards)"""
-    return counted.filter("batch IS NOT NULL").groupBy("batch").agg(F.collect_list(F.struct("shard", "places", "numbers")).alias("replies"))
-
-
 def _pairs(numbers: np.ndarray, bits: int) -> tuple[np.ndarray, qf.Pairs]:
     """(where, pairs): neighbouring numbers that both stand for something; zero does not."""
     where = np.nonzero((numbers[:-1] > 0) & (numbers[1:] > 0))[0]
@@ -161,21 +164,19 @@ def _count_pairs(numbered: DataFrame, bits: int, shard_bits: int, least: int) ->
 def _renumbered(numbered: DataFrame, counted: DataFrame, bits: int, shard_bits: int) -> DataFrame:
     """The batches with the numbers of phrases one word longer, each where the phrase begins."""
 
-    def renumber(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in rows:
-            for row in part.to_pylist():
-                numbers = qf.unpack(row["numbers"])
-                where, pairs = _pairs(numbers, bits)
-                distinct, order, starts = qf.grouped(pairs)
-                bounds = _shard_bounds(distinct, bits, shard_bits)
-                new = np.zeros(len(starts), dtype=np.uint64)
-                for reply in row["replies"]:
-                    new[bounds[reply["shard"]] + qf.unpack(reply["places"]).astype(np.int64)] = qf.unpack(reply["numbers"])
-                longer = np.zeros(len(numbers), dtype=np.uint64)
-                longer[where[order]] = np.repeat(new, np.diff(starts, append=len(order)))
-                yield _numbered_batch(row["batch"], longer)
+    def renumber(rows: pa.Table, replies: pa.Table) -> pa.Table:
+        numbers = qf.unpack(rows.column("numbers")[0].as_py())
+        where, pairs = _pairs(numbers, bits)
+        distinct, order, starts = qf.grouped(pairs)
+        bounds = _shard_bounds(distinct, bits, shard_bits)
+        new = np.zeros(len(starts), dtype=np.uint64)
+        for reply in replies.to_pylist():
+            new[bounds[reply["shard"]] + qf.unpack(reply["places"]).astype(np.int64)] = qf.unpack(reply["numbers"])
+        longer = np.zeros(len(numbers), dtype=np.uint64)
+        longer[where[order]] = np.repeat(new, np.diff(starts, append=len(order)))
+        return _numbered_batch(rows, longer)
 
-    return staged(numbered.join(_replies(counted), "batch").mapInArrow(renumber, _NUMBERED), "phrase-numbers")
+    return _answered(numbered, counted, renumber)
 
 
 def _numbered_words(batches: DataFrame, shard_bits: int, least: int) -> tuple[DataFrame, DataFrame]:
@@ -187,7 +188,8 @@ def _numbered_words(batches: DataFrame, shard_bits: int, least: int) -> tuple[Da
                 hashes = np.fromiter((xxhash.xxh64_intdigest(w) for w in row["words"]), dtype=np.uint64, count=len(row["words"]))
                 shards = hashes & np.uint64((1 << shard_bits) - 1)
                 words, counts = pa.array(row["words"]), np.array(row["counts"])
-                order = np.argsort(shards, kind="stable")
+                order = pc.sort_indices(words).to_numpy()  # words side by side with like ones compress well
+                order = order[np.argsort(shards[order], kind="stable")]
                 order = order[counts[order] > 0]
                 filled, starts = np.unique(shards[order], return_index=True)
                 places = np.split(order, starts[1:]) if len(order) else []
@@ -220,19 +222,17 @@ def _numbered_words(batches: DataFrame, shard_bits: int, least: int) -> tuple[Da
             "a": pa.array(totals[frequent], pa.int64()),
         })
 
-    def number(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in rows:
-            for row in part.to_pylist():
-                tokens = qf.unpack(row["tokens"]).astype(np.int64)
-                numbers = np.zeros(tokens.max() + 1, dtype=np.uint64)
-                for reply in row["replies"]:
-                    numbers[qf.unpack(reply["places"]).astype(np.int64)] = qf.unpack(reply["numbers"])
-                yield _numbered_batch(row["batch"], numbers[tokens])
+    def number(rows: pa.Table, replies: pa.Table) -> pa.Table:
+        tokens = qf.unpack(rows.column("tokens")[0].as_py()).astype(np.int64)
+        numbers = np.zeros(tokens.max() + 1, dtype=np.uint64)
+        for reply in replies.to_pylist():
+            numbers[qf.unpack(reply["places"]).astype(np.int64)] = qf.unpack(reply["numbers"])
+        return _numbered_batch(rows, numbers[tokens])
 
     dealt = batches.mapInArrow(deal, "shard long, batch long, language string, places binary, counts binary, words array<string>")
     counted = staged(dealt.groupBy("shard").applyInArrow(merge, f"{_REPLY}, language string, word string, number long, a long"), "phrase-words")
-    numbered = batches.select("batch", "tokens").join(_replies(counted), "batch").mapInArrow(number, _NUMBERED)
-    return counted.filter("batch IS NULL").select("language", "word", "a", "number"), staged(numbered, "phrase-numbers")
+    words = counted.filter("batch IS NULL").select("language", "word", "a", "number")
+    return words, _answered(batches.select("batch", "tokens"), counted, number)
 
 
 def frequent_phrases(docs: DataFrame, text_col: str = "text", language_col: str = "lang", least: int = LEAST_COUNT, most_words: int = MOST_WORDS) -> DataFrame:

@@ -33,13 +33,16 @@ class Filter(NamedTuple):
 
 
 def pack(values: np.ndarray) -> bytes:
-    """Whole numbers from zero at the least width that holds them all; the first byte names it."""
-    narrow = values.astype(np.min_scalar_type(int(values.max(initial=0))))
-    return bytes([narrow.itemsize]) + narrow.tobytes()
+    """Whole numbers from zero: a byte with their width, then all their lowest bytes, all the next ones and so on, which compresses well."""
+    width = max(1, (int(values.max(initial=0)).bit_length() + 7) // 8)
+    return bytes([width]) + values.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :width].T.tobytes()
 
 
 def unpack(blob: bytes) -> np.ndarray:
-    return np.frombuffer(blob, f"<u{blob[0]}", offset=1).astype(np.uint64)
+    planes = np.frombuffer(blob, np.uint8, offset=1).reshape(blob[0], -1)
+    wide = np.zeros((planes.shape[1], 8), dtype=np.uint8)
+    wide[:, : blob[0]] = planes.T
+    return wide.reshape(-1).view("<u8")
 
 
 def _mixed(half: np.ndarray, step: int, bits: int) -> np.ndarray:
