@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -16,8 +18,8 @@ def impute_amount(amount, flag_name: str = "is_amount_imputed", value: float = 0
     return F.when(missing, F.lit(value)).otherwise(amount).alias("amount_promised"), missing.alias(flag_name)
 
 
-def enrich(classified: DataFrame) -> DataFrame:
-    """Typed call rows, in the column order of the call table, for rows whose rejection_reason is NULL.
+def enrich(classified: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Typed call rows, in the column order of the call table, for rows whose rejection_reason is NULL; `keep` columns follow.
 
     Times are UTC in the record and local (+05:30) in the table; hour, date
     and weekend come from the local start, duration from the two times.
@@ -40,6 +42,7 @@ def enrich(classified: DataFrame) -> DataFrame:
         F.col("retry").alias("retry_flag"),
         calltime.seconds_between(F.col("start_utc"), F.col("end_utc")).alias("call_duration_seconds"),
         imputed,
+        *keep,
     )
     return staged.select(
         *schema.CALL_COLUMNS[:11],
@@ -48,9 +51,22 @@ def enrich(classified: DataFrame) -> DataFrame:
         calltime.is_weekend_date(F.to_date("start_time")).alias("is_weekend"),
         calltime.duration_bucket("call_duration_seconds").alias("duration_bucket"),
         "is_amount_imputed",
+        *keep,
     )
 
 
+def rederive(calls: DataFrame) -> DataFrame:
+    """Call rows with duration, hour, date, weekend flag and bucket computed anew from their local times; all else unchanged."""
+    duration, date = calltime.seconds_between("start_time", "end_time"), F.to_date("start_time")
+    return calls.withColumns({
+        "call_duration_seconds": duration,
+        "call_hour": F.hour("start_time").cast("int"),
+        "call_date": date,
+        "is_weekend": calltime.is_weekend_date(date),
+        "duration_bucket": calltime.duration_bucket(duration),
+    })
+
+
 def quarantine_rows(classified: DataFrame, order: tuple[str, ...] = ("batch_id", "line_no")) -> DataFrame:
     """One row per rejected record: the raw keys as text, the reason, the negative duration and the origin."""
     rejected = classified.filter(F.col("rejection_reason").isNotNull())

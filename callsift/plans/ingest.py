@@ -26,6 +26,7 @@ from callsift.sources import tables
 from callsift.sources.store import CallStore
 
 ARRIVAL = ("batch_id", "line_no")
+FILE_ARRIVAL = ("batch_id", "is_array", "line_no")
 
 # A fixed run time for the table-folder entry points, so their audit rows are repeatable.
 DEFAULT_RUN_TIME = datetime(2025, 6, 15, 0, 0, 0, tzinfo=timezone.utc)
@@ -105,6 +106,28 @@ def ingest(
     return ingest_classified(store, classify_records(raw, rules, order), run_time, order)
 
 
+def ingest_files(store: CallStore, paths: str | list[str], run_time: datetime | None = None, batch_pattern: str | None = None) -> RunCounts:
+    """One ingestion run over landed files, JSON lines (`*.jsonl`) and JSON arrays (`*.json`) mixed.
+
+    Duplicates are found across files and formats.  A file that is not valid JSON fails the run before it writes anything.
+    `batch_pattern` finds a batch's number in its path, see `read_record_files`.
+    """
+    return ingest(store, raw_sources.read_record_files(store.spark, paths, batch_pattern=batch_pattern), run_time, order=FILE_ARRIVAL)
+
+
+def repair(store: CallStore, run_time: datetime | None = None) -> int:
+    """Recomputes the derived fields of every stored call from its times, and moves misdated calls to their date.
+
+    The repair is a run of its own, without records, so readers see the previous table until it commits.  Repairing a
+    sound table writes no date.  Returns the run id.
+    """
+    run_id = store.next_run_id()
+    store.write_quarantine(run_id, store.spark.createDataFrame([], schema.REJECTS_SCHEMA))
+    store.rewrite_version(run_id, store.committed_run(), enrich_ops.rederive)
+    store.commit(run_id, run_time or datetime.now(timezone.utc), 0, 0, 0)
+    return run_id
+
+
 def open_store(spark: SparkSession, tables_dir: str, root: str | None = None) -> CallStore:
     """A store seeded with the folder's stored_calls and ingestion_log (read in place)."""
     return CallStore(
@@ -242,6 +265,13 @@ def run_ingest_batches_in_order(spark: SparkSession, tables_dir: str) -> DataFra
     return store.calls()
 
 
+def run_repair_stored_calls(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The stored calls after one repair."""
+    store = open_store(spark, tables_dir)
+    repair(store, DEFAULT_RUN_TIME)
+    return store.calls()
+
+
 class _StopRun(Exception):
     pass
 

@@ -182,6 +182,10 @@ def run_inject_malformed_timestamps(spark, tables_dir):
     return faults.inject_malformed_timestamps(tables.read_call_records(spark, tables_dir))
 
 
+def run_inject_faults_by_count(spark, tables_dir):
+    return faults.inject_faults_by_count(tables.read_call_records(spark, tables_dir), seed=42, missing=75, copies=25, bad_times=15)
+
+
 def run_raw_json_roundtrip(spark, tables_dir):
     return raw_json_roundtrip(tables.read_call_records(spark, tables_dir), fresh_folder(spark, "raw-jsonl"))
 

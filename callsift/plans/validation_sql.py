@@ -146,7 +146,7 @@ UNION ALL SELECT * FROM e
 """
 
 
-_RUN_ORDER = """
+RUN_ORDER = """
 SELECT b.batch_id, row_number() OVER (ORDER BY b.landed_at, b.batch_id) AS run
 FROM call_batches b WHERE b.file_format = 'jsonl' AND b.batch_id IN (SELECT batch_id FROM call_records)
 """
@@ -155,7 +155,7 @@ FROM call_batches b WHERE b.file_format = 'jsonl' AND b.batch_id IN (SELECT batc
 def runs_in_order_sql() -> str:
     """The call table after one run per listed JSON-lines batch, in landing order (last run wins)."""
     return f"""
-WITH o AS ({_RUN_ORDER}),
+WITH o AS ({RUN_ORDER}),
 e AS (SELECT e.*, o.run FROM ({enriched_sql("call_records", per_batch=True)}) e JOIN o USING (batch_id)),
 w AS (SELECT * EXCLUDE (batch_id, run, k) FROM (
         SELECT *, row_number() OVER (PARTITION BY call_id ORDER BY run DESC) AS k FROM e) WHERE k = 1)
@@ -168,7 +168,7 @@ def stream_quarantine_sql() -> str:
     from callsift.plans.stress import quarantine_columns_sql
 
     return f"""
-WITH o AS ({_RUN_ORDER})
+WITH o AS ({RUN_ORDER})
 SELECT {quarantine_columns_sql()} FROM ({classified_sql("call_records", per_batch=True)}) c
 WHERE rejection_reason IS NOT NULL AND batch_id IN (SELECT batch_id FROM o)
 """
@@ -176,7 +176,7 @@ WHERE rejection_reason IS NOT NULL AND batch_id IN (SELECT batch_id FROM o)
 
 def stream_agent_counts_sql() -> str:
     return f"""
-WITH o AS ({_RUN_ORDER}),
+WITH o AS ({RUN_ORDER}),
 ids AS (SELECT DISTINCT e.call_id FROM ({enriched_sql("call_records", per_batch=True)}) e JOIN o USING (batch_id)),
 t AS ({runs_in_order_sql()})
 SELECT agent_id, count(*) AS total_calls, count(*) FILTER (WHERE call_outcome = 'connected') AS connected
@@ -186,7 +186,7 @@ FROM t WHERE EXISTS (SELECT 1 FROM ids WHERE ids.call_id IS NOT DISTINCT FROM t.
 
 def first_seen_sql() -> str:
     return f"""
-WITH o AS ({_RUN_ORDER}),
+WITH o AS ({RUN_ORDER}),
 c AS (SELECT c.call_id, c.batch_id, c.line_no, o.run FROM ({classified_sql()}) c JOIN o USING (batch_id) WHERE c.pre IS NULL),
 r AS (SELECT *, row_number() OVER (PARTITION BY call_id ORDER BY run, line_no) AS k FROM c)
 SELECT call_id, batch_id, line_no FROM r WHERE k = 1
@@ -197,7 +197,7 @@ def hourly_watermark_sql(delay_hours: int = 6) -> str:
     """Exact reading of the watermark rule: before run k, the max eligible event time of runs before k minus the delay."""
     outcomes = ", ".join(f"'{o}'" for o in schema.OUTCOMES)
     return f"""
-WITH o AS ({_RUN_ORDER}),
+WITH o AS ({RUN_ORDER}),
 d AS ({_decoded("call_records")}),
 e AS (SELECT o.run, CASE WHEN {_time_ok('start_time')} THEN strptime(s_start_time, '%Y-%m-%dT%H:%M:%S') END AS et,
              s_call_outcome AS call_outcome FROM d JOIN o USING (batch_id)),
@@ -220,6 +220,17 @@ INGEST_BATCHES_IN_ORDER_SQL = runs_in_order_sql()
 STREAMING_AGENT_COUNTS_SQL = stream_agent_counts_sql()
 STREAMING_FIRST_SEEN_DEDUP_SQL = first_seen_sql()
 STREAMING_HOURLY_OUTCOMES_WATERMARK_SQL = hourly_watermark_sql()
+REPAIR_STORED_CALLS_SQL = """
+SELECT * REPLACE (
+  (epoch_us(end_time) - epoch_us(start_time)) / 1e6 AS call_duration_seconds,
+  CAST(hour(start_time) AS INTEGER) AS call_hour,
+  CAST(start_time AS DATE) AS call_date,
+  isodow(start_time) >= 6 AS is_weekend,
+  CASE WHEN epoch_us(end_time) - epoch_us(start_time) < 60000000 THEN 'short'
+       WHEN epoch_us(end_time) - epoch_us(start_time) <= 300000000 THEN 'medium'
+       WHEN start_time IS NOT NULL AND end_time IS NOT NULL THEN 'long' END AS duration_bucket)
+FROM stored_calls
+"""
 INGEST_AND_REPORT_SQL = (
     "WITH stored_calls AS (" + upserted_sql() + ") "
     "SELECT language, count(*) AS total_calls, "
