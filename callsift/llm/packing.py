@@ -10,8 +10,7 @@ that group needs.  A function `f` with `sum f(x) <= 1` for all sets of sizes tha
 fit one sequence turns `ceil(sum f)` into such a bound.  A group that meets its
 bound is certified.  Groups with a gap give up all sequences with free room,
 certified groups only their emptiest one; the pieces released meet pieces of
-other groups in a new deal and are packed again, until a deal saves (almost)
-nothing.
+other groups in a new deal and are packed again, until a deal saves nothing.
 """
 
 from __future__ import annotations
@@ -35,9 +34,9 @@ SEQUENCE_TOKENS = 2048
 END_ID = 0
 TOKENIZER_FILE = "word_bpe_49k.json"
 GROUP_PIECES = 100_000
-LEAST_GAIN = 0.001
 _CACHED_WORDS = 600_000
 _ENCODED_ROWS = 2000
+_MARK = "\x01"
 # Ids travel as text: in pandas a null would turn a column of whole numbers into floating-point ones.
 _PIECE_COLUMNS = "doc_id string, piece int, start long, length long, ids_crc32 long"
 _PACKED_COLUMNS = f"{_PIECE_COLUMNS}, sequence_id long, offset long, released boolean"
@@ -62,9 +61,19 @@ class WordEncoder:
         from tokenizers import Tokenizer
 
         self._tokenizer = Tokenizer.from_str(definition)
-        self._tokenizer.encode_special_tokens = True  # their names in a text are ordinary text
+        self._named = [token.content.lower() for token in self._tokenizer.get_added_tokens_decoder().values()]
+        (self._mark,) = self._tokenizer.encode(_MARK, add_special_tokens=False).ids
         self._known: dict[str, bytes] = {}
 
+    def _fresh_ids(self, words: list[str]) -> list[bytes]:
+        """Ids of some words, encoded as one text with marks between them, which takes half the time."""
+        text = "".join(f"{w} {_MARK} " for w in words)
+        if text.count(_MARK) > len(words):
+            return [array("I", coded.ids).tobytes() for coded in self._tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+        ids = np.array(self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, dtype="<u4")
+        flat, stops = ids.tobytes(), (np.nonzero(ids == self._mark)[0] * 4).tolist()
+        return [flat[begin:stop] for begin, stop in zip([0, *(stop + 4 for stop in stops)], stops)]
+
     def _word_ids(self, words: list[str]) -> list[bytes]:
         known = self._known
         fresh = [w for w in words if w not in known]
@@ -73,13 +82,15 @@ class WordEncoder:
             fresh = words
         for at in range(0, len(fresh), 1000):
             some = fresh[at : at + 1000]
-            for word, coded in zip(some, self._tokenizer.encode_batch(some, add_special_tokens=False)):
-                known[word] = array("I", coded.ids).tobytes()
+            known.update(zip(some, self._fresh_ids(some)))
         return [known[w] for w in words]
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """(ids, ends): the ids of all texts in one array, and where each text's ids end in it."""
-        words = pc.split_pattern(pc.replace_substring(pc.ascii_lower(texts), "\n", " "), " ")
+        lower = pc.ascii_lower(texts)
+        if any(pc.any(pc.match_substring(lower, name)).as_py() for name in self._named):
+            lower = texts  # a special token is named in its own case only
+        words = pc.split_pattern(pc.replace_substring(lower, "\n", " "), " ")
         coded = words.flatten().dictionary_encode()
         ids = self._word_ids(coded.dictionary.to_pylist())
         lengths = np.fromiter(map(len, ids), dtype=np.int64, count=len(ids)) // 4
@@ -210,8 +221,6 @@ def pack_documents(
             break
         settled.append(current.filter("NOT released"))
         current = again
-        if saved < LEAST_GAIN * before:
-            break
     for part in settled:
         current = current.unionByName(part)
     return current.drop("released").withColumn("doc_id", F.col("doc_id").cast("long"))

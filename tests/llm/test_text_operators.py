@@ -40,7 +40,6 @@ def test_packing_keeps_every_token_once(spark, odd):
 
     definition = packing.tokenizer_definition()
     plain = Tokenizer.from_str(definition)
-    plain.encode_special_tokens = True
     want = Counter()
     for _, doc_id, text in odd.collect():
         ids = plain.encode(text or "", add_special_tokens=False).ids + [0]
