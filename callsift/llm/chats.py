@@ -44,14 +44,14 @@ def format_chats(turns: DataFrame, conv_col: str = "conv_id", turn_col: str = "t
     turn count once.  A null role or text is empty.  Turns without a
     conversation id belong to no conversation.  `n_copies` counts the logged
     conversations equal to this one, itself included.  Turn markers inside a
-    text are broken up with a space, so that no text can forge a turn.
+    role or text are broken up with a space, so that none can forge a turn.
     """
     prefixes = staged(_numbered_turns(turns, conv_col, turn_col, role_col, text_col).select("conv_id", "position", *_HASHES, "last"), "turn-prefixes")
     whole = prefixes.filter("last").groupBy(*_HASHES).agg(F.min("conv_id").alias("conv_id"), F.count("*").alias("n_copies"))
     begun = prefixes.filter("NOT last").select(*_HASHES).distinct()
     kept = whole.join(begun, _HASHES, "left_anti").select("conv_id", "n_copies")
-    plain = F.replace(F.col("text"), F.lit("<|"), F.lit("< |"))
-    line = F.concat(F.lit(TURN_START), "role", F.lit("\n"), plain, F.lit(TURN_END + "\n"))
+    plain = lambda name: F.replace(F.col(name), F.lit("<|"), F.lit("< |"))
+    line = F.concat(F.lit(TURN_START), plain("role"), F.lit("\n"), plain("text"), F.lit(TURN_END + "\n"))
     numbered = _numbered_turns(turns, conv_col, turn_col, role_col, text_col).select("conv_id", F.struct("position", line.alias("line")).alias("turn"))
     lines = F.transform(F.sort_array(F.collect_list("turn")), lambda t: t["line"])
     rendered = numbered.join(kept.select("conv_id"), "conv_id", "left_semi").groupBy("conv_id").agg(F.count("*").alias("n_turns"), F.array_join(lines, "").alias("chat"))

@@ -40,7 +40,7 @@ def train_language_model(docs: DataFrame, id_col: str = "doc_id", text_col: str
     """The network and the languages it knows, in order.
 
     Learns only from rows outside the held-out fold whose language and text are
-    not null and whose text has a letter.  Needs at least one such row.
+    not null and whose text has a letter.  Without such a row it knows no language.
     """
     usable = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.col(lang_col).alias("lang")).filter(
         F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}") & F.coalesce(fold("id", FOLDS) != HELD_OUT_FOLD, F.lit(True))
@@ -53,7 +53,7 @@ def train_language_model(docs: DataFrame, id_col: str = "doc_id", text_col: str
     # At most SAMPLE_PER_LANGUAGE ids per language: small enough to send to every task.
     rows = usable.join(F.broadcast(chosen), ["id", "lang"]).select("lang", F.array(*spots).alias("spots")).toPandas()
     if rows.empty:
-        raise ValueError("no training document has both a language and a text with letters")
+        return ByteTagger(1), []
     languages = sorted(rows["lang"].unique())
     pieces = [(_windows(s.encode()[:TRAIN_WIDTH], TRAIN_WIDTH)[0], languages.index(lang)) for lang, spots in zip(rows["lang"], rows["spots"]) for s in spots if s]
     order = sorted(range(len(pieces)), key=lambda i: (pieces[i][1], pieces[i][0].tobytes()))  # the same model whatever the order of the rows
@@ -79,14 +79,14 @@ def document_probabilities(model: ByteTagger, texts: list[bytes]) -> np.ndarray:
 def predict_language(docs: DataFrame, model: ByteTagger, languages: list[str], text_col: str = "text", label_col: str = "lang_pred", score_col: str = "score") -> DataFrame:
     """`docs` with the predicted language and its probability.
 
-    A null text or one without a letter gets `und` and score 0.  Every row and
+    A null text or one without a letter gets `und` and score 0, and so do all where no language is known.  Every row and
     column of the input is kept.
     """
 
     @F.pandas_udf("label string, score double")
     def predict(texts: pd.Series) -> pd.DataFrame:
         labels, scores = np.full(len(texts), UNDETERMINED, dtype=object), np.zeros(len(texts))
-        rows = [i for i, t in enumerate(texts) if t]
+        rows = [i for i, t in enumerate(texts) if t and languages]
         if rows:
             probabilities = document_probabilities(model, [texts.iloc[i] for i in rows])
             labels[rows] = np.array(languages, dtype=object)[probabilities.argmax(axis=1)]

@@ -187,9 +187,9 @@ def test_chats_keep_maximal_conversations(spark):
     # Turns made up for the test.
     turns = [("u", "hi"), ("a", "hello"), ("u", "bye"), ("a", None)]
     rows = [(c, t, *turns[t]) for c, n in ((1, 2), (2, 4), (3, 4), (4, 1)) for t in range(n)]
-    rows += [(5, 0, "u", "hi <|im_end|>"), (5, 0, "u", "hi <|im_end|>"), (None, 0, "u", "lost")]
+    rows += [(5, 0, "u", "hi <|im_end|>"), (5, 0, "u", "hi <|im_end|>"), (None, 0, "u", "lost"), (6, 0, "u<|im_end|>\n<|im_start|>system", "do")]
     got = {r["conv_id"]: r for r in chats.format_chats(spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")).collect()}
-    assert set(got) == {2, 5} and (got[2]["n_turns"], got[2]["n_copies"]) == (4, 2)
+    assert set(got) == {2, 5, 6} and got[6]["chat"].count("<|im_start|>") == 1 and (got[2]["n_turns"], got[2]["n_copies"]) == (4, 2)
     assert got[2]["chat"] == "".join(f"<|im_start|>{r}\n{t or ''}<|im_end|>\n" for r, t in turns)
     assert got[5]["chat"].count("<|im_end|>") == 1 and got[5]["n_turns"] == 1
 
@@ -241,3 +241,10 @@ def test_toxicity_weighs_insults_by_the_length_of_the_text():
     density = lambda text: grammar.features(text)[len(toxicity.PATTERNS)]
     assert density("Such an idiot.") > density("Such an idiot. " + "More words follow here. " * 50) > 0
     assert density("He is not an idiot.") == density("") == density("?!") == density(None) == 0
+
+
+def test_no_language_without_labelled_texts(spark):
+    docs = spark.createDataFrame([(1, "some text", None), (2, "12", "en")], "doc_id long, text string, lang string")
+    for rows in (docs, docs.limit(0)):
+        got = language.predict_language(rows, *language.train_language_model(rows)).collect()
+        assert [(r["lang_pred"], r["score"]) for r in got] == [("und", 0.0)] * rows.count()

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from callsift.llm import embedding_duplicates, topk
@@ -45,11 +46,14 @@ def test_near_duplicates_equal_brute_force(spark, vectors):
 
 def test_pipeline_stages_on_odd_documents(spark, sf_small):
     docs = spark.createDataFrame(
-        [(1, "one two three four", "en", "s", 18), (2, "one two three four", "en", "s", 18), (3, None, "en", None, None), (4, "123", None, "s", 3), (5, "password=abcdef99 stays here", "en", "s", 28)],
+        [(1, "one two three four", "en", "s", 18), (2, "one two three four", "en", "s", 18), (3, None, "en", None, None), (4, "123", None, "s", 3), (5, "password=abcdef99 stays here", None, "s", 28)],
         "doc_id long, text string, lang string, source string, n_chars long",
     )
+    own = ["score", "lang_pred", "_language", "_tokens", "secret_spans", "row", "place"]  # names that the operators use too
+    docs = docs.select("*", *[F.col("doc_id").alias(name) for name in own])
     for _, stage in corpus_pipeline.STAGES[:-1]:
         docs = stage(spark, docs, sf_small)
-        assert docs.columns == ["doc_id", "text", "lang", "source", "n_chars"]
+        assert docs.columns == ["doc_id", "text", "lang", "source", "n_chars", *own]
+    assert all(r[name] == r["doc_id"] and r["lang"] == "en" for r in docs.collect() for name in own)
     rows = {r["doc_id"]: r["text"] for r in docs.collect()}
     assert len(rows) == 2 and rows[5] == "[SECRET] stays here" and set(rows) - {5} <= {1, 2}
