@@ -18,19 +18,27 @@ from callsift.sources.staging import staged
 from callsift.sources.tables import read_table
 
 
+def set_aside(docs: DataFrame) -> DataFrame:
+    """The columns that operators read, and each document whole as `row`, so that none of its columns meets theirs."""
+    return docs.select("doc_id", "text", "lang", F.struct("*").alias("row"))
+
+
 def identify_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drops documents whose language cannot be determined: null texts and texts without a letter."""
-    if docs.filter(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}")).isEmpty():
-        return docs.filter(F.col("text").rlike(r"\p{L}"))
+    """Drops documents whose language cannot be determined, and names the language of those that lack it.
+
+    Texts that are null or have no letter go.  Where no document can teach a language, the others stay as they are.
+    """
     model, languages = train_language_model(docs)
-    predicted = predict_language(docs, model, languages, label_col="_predicted", score_col="_score")
-    return predicted.filter(F.col("_predicted") != UNDETERMINED).select(*docs.columns)
+    if not languages:
+        return docs.filter(F.col("text").rlike(r"\p{L}"))
+    predicted = predict_language(set_aside(docs), model, languages).filter(F.col("lang_pred") != UNDETERMINED)
+    return predicted.select(F.col("row").withField("lang", F.coalesce("lang", "lang_pred")).alias("row")).select("row.*")
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drops documents that are more likely toxic than not, judged by a grammar learned from `labels`."""
     grammar = train_toxicity_grammar(docs, read_table(spark, tables_dir, "labels"))
-    return score_toxicity(docs, grammar, score_col="_score").filter("_score < 0.5").select(*docs.columns)
+    return score_toxicity(set_aside(docs), grammar).filter("score < 0.5").select("row.*")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -40,20 +48,21 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str)
     null ids do no harm; documents from elsewhere are written to files first.
     """
     rows = docs if docs.inputFiles() else staged(docs, "documents")
-    placed = rows.select("*", F.struct("_metadata.file_path", "_metadata.row_index").alias("_row"))
-    groups = near_duplicate_components(placed, id_col="_row")
-    kept = groups.filter(F.col("doc_id") == F.col("component_id")).select(F.col("doc_id").alias("_row"))
-    return placed.join(kept, "_row", "left_semi").select(*docs.columns)
+    placed = rows.select("text", F.struct("*").alias("row"), F.struct("_metadata.file_path", "_metadata.row_index").alias("place"))
+    groups = near_duplicate_components(placed, id_col="place")
+    kept = groups.filter(F.col("doc_id") == F.col("component_id")).select(F.col("doc_id").alias("place"))
+    return placed.join(kept, "place", "left_semi").select("row.*")
 
 
 def mask_found_secrets(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Replaces every secret in a text by a mask; all documents stay, with their new length in characters."""
-    found = find_secrets(docs)
+    found = find_secrets(set_aside(docs))
     masked = found.withColumn("text", mask_secrets(found))
+    row = F.col("row").withField("text", F.col("text"))
     if "n_chars" in docs.columns:
-        changed = F.when(F.size("secret_spans") > 0, F.length("text")).otherwise(F.col("n_chars"))
-        masked = masked.withColumn("n_chars", changed.cast(docs.schema["n_chars"].dataType))
-    return masked.select(*docs.columns)
+        changed = F.when(F.size("secret_spans") > 0, F.length("text")).otherwise(F.col("row.n_chars"))
+        row = row.withField("n_chars", changed.cast(docs.schema["n_chars"].dataType))
+    return masked.select(row.alias("row")).select("row.*")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
