@@ -7,7 +7,7 @@ tasks instead of one.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from callsift.functions.rounding import pct_half_up
@@ -24,11 +24,20 @@ def _phone_calls(calls: DataFrame) -> DataFrame:
     )
 
 
+def _callbacks(calls: DataFrame) -> DataFrame:
+    """Requested callbacks, each with the `next` call to the same phone."""
+    seq = sequence.with_next(_phone_calls(calls), GROUP, "_b", ORDER, ["call_outcome"])
+    return seq.filter(F.col("call_outcome") == "callback_requested")
+
+
+def _apart_by_more(earlier: str, later: str, seconds: int) -> Column:
+    """Whether two times lie more than `seconds` apart, fractions included."""
+    return F.timestamp_diff("MICROSECOND", F.col(earlier), F.col(later)) > seconds * 1_000_000
+
+
 def callback_followup_delay(calls: DataFrame) -> DataFrame:
     """Every requested callback with the next call to the same phone and the delay in whole seconds."""
-    seq = sequence.with_next(_phone_calls(calls), GROUP, "_b", ORDER, ["call_outcome"])
-    cb = seq.filter(F.col("call_outcome") == "callback_requested")
-    return cb.select(
+    return _callbacks(calls).select(
         "call_id",
         "customer_phone",
         F.col("next.call_id").alias("next_call_id"),
@@ -50,9 +59,9 @@ FROM s WHERE call_outcome = 'callback_requested'
 
 
 def callback_sla_breaches(calls: DataFrame, within_seconds: int = 86400) -> DataFrame:
-    f = callback_followup_delay(calls)
-    followed = F.col("delay_seconds").isNotNull() & (F.col("delay_seconds") <= within_seconds)
-    g = f.groupBy("call_date").agg(F.count(F.lit(1)).alias("callbacks"), F.count_if(followed).alias("followed"))
+    """Per day: requested callbacks, and those with no further call to the phone within `within_seconds`."""
+    followed = F.coalesce(~_apart_by_more("start_time", "next.start_time", within_seconds), F.lit(False))
+    g = _callbacks(calls).groupBy("call_date").agg(F.count(F.lit(1)).alias("callbacks"), F.count_if(followed).alias("followed"))
     g = g.withColumn("breached", F.col("callbacks") - F.col("followed"))
     return g.withColumn("breach_pct", pct_half_up("breached", "callbacks", 2))
 
@@ -95,7 +104,7 @@ def customer_contact_sessions(calls: DataFrame, gap_seconds: int = 7200) -> Data
     """A phone's calls grouped into sessions separated by more than `gap_seconds` between starts."""
     base = _phone_calls(calls)
     seq = sequence.with_prev(base, GROUP, "_b", ORDER, [])
-    opens = F.col("prev").isNull() | (F.timestamp_diff("SECOND", F.col("prev.start_time"), F.col("start_time")) > gap_seconds)
+    opens = F.col("prev").isNull() | _apart_by_more("prev.start_time", "start_time", gap_seconds)
     marked = seq.withColumn("_open_at", F.when(opens, F.col("start_time")))
     # Starts are non-decreasing in the order, so the running max of opening starts is the session's start.
     sessions = sequence.with_running_max(marked, GROUP, "_b", ORDER, "_open_at", "session_start")

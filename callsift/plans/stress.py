@@ -19,6 +19,7 @@ from callsift.plans.ingest import classify_records
 from callsift.session import fresh_folder
 from callsift.sources import raw as raw_sources
 from callsift.sources import sinks, tables
+from callsift.sources.staging import staged
 
 _POS_BITS = 33
 
@@ -31,7 +32,7 @@ def dense_index(df: DataFrame, order_col: str, name: str = "_i") -> DataFrame:
     are cumulative counts over one row per partition.
     """
     ordered = df.repartitionByRange(order_col).sortWithinPartitions(order_col)
-    ided = ordered.withColumn("_mid", F.monotonically_increasing_id()).persist()
+    ided = staged(ordered.withColumn("_mid", F.monotonically_increasing_id()), "numbered")
     ided = ided.withColumn("_pid", F.shiftright("_mid", _POS_BITS)).withColumn(
         "_pos", F.col("_mid").bitwiseAND(F.lit((1 << _POS_BITS) - 1))
     )

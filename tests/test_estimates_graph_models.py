@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import collections
+import datetime as dt
 import os
 
 import duckdb
@@ -10,7 +11,8 @@ import pytest
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import functions as F
 
-from callsift.plans import estimates, graph, models
+from callsift import schema
+from callsift.plans import contacts, estimates, graph, models
 from callsift.sources import tables
 
 
@@ -125,3 +127,18 @@ def test_other_models_cover_every_row(spark, sf_mid):
     assert models.daily_volume_forecast(calls).count() == 14
     agents = calls.filter(F.col("agent_id").isNotNull()).select("agent_id").distinct().count()
     assert models.agent_profile_clusters(calls).count() == agents
+
+
+def test_models_of_no_calls(spark):
+    calls = spark.createDataFrame([], schema.CALLS_SCHEMA)
+    for model in (models.connect_propensity_model, models.intent_to_pay_model, models.agent_profile_clusters):
+        assert model(calls).count() == 0
+
+
+def test_gaps_count_fractions_of_a_second(spark):
+    start = dt.datetime(2024, 1, 1)
+    rows = [("A", "a", start, "callback_requested"), ("B", "a", start + dt.timedelta(seconds=86400.5), "dropped")]
+    rows += [("C", "b", start, "dropped"), ("D", "b", start + dt.timedelta(seconds=7200.5), "dropped"), ("E", "c", start, "dropped"), ("F", "c", start + dt.timedelta(seconds=7200), "dropped")]
+    calls = spark.createDataFrame(rows, "call_id string, customer_phone string, start_time timestamp_ntz, call_outcome string").withColumn("call_date", F.to_date("start_time"))
+    assert contacts.callback_sla_breaches(calls).first()["breached"] == 1
+    assert contacts.customer_contact_sessions(calls).groupBy("customer_phone").count().sort("customer_phone").collect() == [("a", 2), ("b", 2), ("c", 1)]
