@@ -15,10 +15,12 @@ other groups in a new deal and are packed again, until a deal saves nothing.
 
 from __future__ import annotations
 
+import json
 import os
 import zlib
 from array import array
 from collections.abc import Iterator
+from itertools import batched, filterfalse
 
 import numpy as np
 import pandas as pd
@@ -63,14 +65,33 @@ class WordEncoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._named = [token.content.lower() for token in self._tokenizer.get_added_tokens_decoder().values()]
         (self._mark,) = self._tokenizer.encode(_MARK, add_special_tokens=False).ids
+        vocabulary = self._tokenizer.get_vocab()
+        suffix = json.loads(definition)["model"].get("end_of_word_suffix")
+        self._ends_word = np.zeros(max(vocabulary.values()) + 1, dtype=bool)
+        self._ends_word[[i for token, i in vocabulary.items() if suffix and token.endswith(suffix)]] = True
         self._known: dict[str, bytes] = {}
 
-    def _fresh_ids(self, words: list[str]) -> list[bytes]:
-        """Ids of some words, encoded as one text with marks between them, which takes half the time."""
+    def _text_ids(self, text: str) -> np.ndarray:
+        return np.array(self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, dtype="<u4")
+
+    def _letter_ids(self, words: list[str]) -> list[bytes]:
+        """Ids of words made of letters, encoded as one text, which takes less than half the time.
+
+        The tokenizer takes such a word as a whole, and its last token tells that it ends there.
+        """
+        ids = self._text_ids(" ".join(words))
+        stops = (np.nonzero(self._ends_word[ids])[0] + 1) * 4
+        if len(stops) != len(words):  # some letters come apart when the tokenizer normalises them
+            return self._marked_ids(words)
+        flat, stops = ids.tobytes(), stops.tolist()
+        return [flat[begin:stop] for begin, stop in zip([0, *stops], stops)]
+
+    def _marked_ids(self, words: list[str]) -> list[bytes]:
+        """Ids of any words, encoded as one text with marks between them."""
         text = "".join(f"{w} {_MARK} " for w in words)
         if text.count(_MARK) > len(words):
             return [array("I", coded.ids).tobytes() for coded in self._tokenizer.encode_batch_fast(words, add_special_tokens=False)]
-        ids = np.array(self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, dtype="<u4")
+        ids = self._text_ids(text)
         flat, stops = ids.tobytes(), (np.nonzero(ids == self._mark)[0] * 4).tolist()
         return [flat[begin:stop] for begin, stop in zip([0, *(stop + 4 for stop in stops)], stops)]
 
@@ -80,9 +101,9 @@ class WordEncoder:
         if len(known) + len(fresh) > _CACHED_WORDS:
             known.clear()
             fresh = words
-        for at in range(0, len(fresh), 1000):
-            some = fresh[at : at + 1000]
-            known.update(zip(some, self._fresh_ids(some)))
+        for some, ids in ((filter(str.isalpha, fresh), self._letter_ids), (filterfalse(str.isalpha, fresh), self._marked_ids)):
+            for part in batched(some, 1000):
+                known.update(zip(part, ids(part)))
         return [known[w] for w in words]
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
