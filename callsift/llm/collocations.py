@@ -33,7 +33,7 @@ MOST_WORDS = 5
 PHRASES_PER_LANGUAGE = 2000
 UNKNOWN_LANGUAGE = "und"
 
-_TEXT_AT_ONCE = 8 << 20
+_TEXT_AT_ONCE = 4 << 20
 _WORDS_PER_SHARD = 1 << 20
 _RANKING_PARTS = 64
 # Lower case for A-Z; every character that ends a piece becomes a line feed.
@@ -199,13 +199,13 @@ def _numbered_words(batches: DataFrame, shard_bits: int, least: int) -> tuple[Da
                     "language": pa.array([row["language"]] * len(filled), pa.string()),
                     "places": pa.array([qf.pack(p) for p in places], pa.binary()),
                     "counts": pa.array([qf.pack(counts[p]) for p in places], pa.binary()),
-                    "words": pa.array([words.take(pa.array(p)) for p in places], pa.list_(pa.string())),
+                    "words": pa.array([qf.squeeze("\n".join(words.take(pa.array(p)).to_pylist()).encode()) for p in places], pa.binary()),
                 })
 
     def merge(lists: pa.Table) -> pa.Table:
         shard = lists.column("shard")[0].as_py()
         places = [qf.unpack(blob) for blob in lists.column("places").to_pylist()]
-        words = lists.column("words").combine_chunks().flatten().dictionary_encode()
+        words = pa.array([w for blob in lists.column("words").to_pylist() for w in qf.unsqueeze(blob).decode().split("\n")]).dictionary_encode()
         languages = lists.column("language").combine_chunks().dictionary_encode()
         language = np.repeat(languages.indices.to_numpy(), [len(p) for p in places]).astype(np.int64)
         keys, entries = np.unique(language * len(words.dictionary) + words.indices.to_numpy(), return_inverse=True)
@@ -229,7 +229,7 @@ def _numbered_words(batches: DataFrame, shard_bits: int, least: int) -> tuple[Da
             numbers[qf.unpack(reply["places"]).astype(np.int64)] = qf.unpack(reply["numbers"])
         return _numbered_batch(rows, numbers[tokens])
 
-    dealt = batches.mapInArrow(deal, "shard long, batch long, language string, places binary, counts binary, words array<string>")
+    dealt = batches.mapInArrow(deal, "shard long, batch long, language string, places binary, counts binary, words binary")
     counted = staged(dealt.groupBy("shard").applyInArrow(merge, f"{_REPLY}, language string, word string, number long, a long"), "phrase-words")
     words = counted.filter("batch IS NULL").select("language", "word", "a", "number")
     return words, _answered(batches.select("batch", "tokens"), counted, number)

@@ -13,6 +13,7 @@ from __future__ import annotations
 from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
 
 # Odd factors that mix the half of a pair in each step of the network.
 _FACTORS = [np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F), np.uint64(0x165667B19E3779F9)]
@@ -32,14 +33,23 @@ class Filter(NamedTuple):
     counts: bytes
 
 
+def squeeze(data: bytes) -> bytes:
+    """The data compressed, after its length."""
+    return len(data).to_bytes(8, "little") + pa.compress(data, "zstd", asbytes=True)
+
+
+def unsqueeze(blob: bytes) -> bytes:
+    return pa.decompress(blob[8:], int.from_bytes(blob[:8], "little"), "zstd", asbytes=True)
+
+
 def pack(values: np.ndarray) -> bytes:
-    """Whole numbers from zero: a byte with their width, then all their lowest bytes, all the next ones and so on, which compresses well."""
+    """Whole numbers from zero: a byte with their width, then all their lowest bytes, all the next ones and so on, compressed."""
     width = max(1, (int(values.max(initial=0)).bit_length() + 7) // 8)
-    return bytes([width]) + values.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :width].T.tobytes()
+    return bytes([width]) + squeeze(values.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :width].T.tobytes())
 
 
 def unpack(blob: bytes) -> np.ndarray:
-    planes = np.frombuffer(blob, np.uint8, offset=1).reshape(blob[0], -1)
+    planes = np.frombuffer(unsqueeze(blob[1:]), np.uint8).reshape(blob[0], -1)
     wide = np.zeros((planes.shape[1], 8), dtype=np.uint8)
     wide[:, : blob[0]] = planes.T
     return wide.reshape(-1).view("<u8")
