@@ -37,8 +37,9 @@ END_ID = 0
 TOKENIZER_FILE = "word_bpe_49k.json"
 GROUP_PIECES = 100_000
 _CACHED_WORDS = 600_000
-_ENCODED_ROWS = 2000
+_ENCODED_ROWS = 4000
 _MARK = "\x01"
+_CLOSING = frozenset(".,;:!?")
 # Ids travel as text: in pandas a null would turn a column of whole numbers into floating-point ones.
 _PIECE_COLUMNS = "doc_id string, piece int, start long, length long, ids_crc32 long"
 _PACKED_COLUMNS = f"{_PIECE_COLUMNS}, sequence_id long, offset long, released boolean"
@@ -101,9 +102,13 @@ class WordEncoder:
         if len(known) + len(fresh) > _CACHED_WORDS:
             known.clear()
             fresh = words
-        for some, ids in ((filter(str.isalpha, fresh), self._letter_ids), (filterfalse(str.isalpha, fresh), self._marked_ids)):
+        # The tokenizer cuts a closing mark off the letters before it, so both are looked up by themselves.
+        closed = [w for w in fresh if w[-1:] in _CLOSING and w[:-1].isalpha()]
+        parts = {*fresh, *(w[:-1] for w in closed), *(w[-1] for w in closed)}.difference(closed, known)
+        for some, ids in ((filter(str.isalpha, parts), self._letter_ids), (filterfalse(str.isalpha, parts), self._marked_ids)):
             for part in batched(some, 1000):
                 known.update(zip(part, ids(part)))
+        known.update([(w, known[w[:-1]] + known[w[-1]]) for w in closed])
         return [known[w] for w in words]
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -114,15 +119,11 @@ class WordEncoder:
         words = pc.split_pattern(pc.replace_substring(lower, "\n", " "), " ")
         coded = words.flatten().dictionary_encode()
         ids = self._word_ids(coded.dictionary.to_pylist())
-        lengths = np.fromiter(map(len, ids), dtype=np.int64, count=len(ids)) // 4
-        starts = np.cumsum(lengths) - lengths
-        codes = coded.indices.to_numpy(zero_copy_only=False)
-        sizes = lengths[codes]
-        ends = np.cumsum(sizes)
-        total = int(ends[-1]) if len(ends) else 0
-        places = np.repeat(starts[codes] - (ends - sizes), sizes) + np.arange(total)
+        stops = np.cumsum([0, *map(len, ids)]) // 4
+        of_word = pa.LargeListArray.from_arrays(pa.array(stops), pa.array(np.frombuffer(b"".join(ids), dtype="<u4")))
+        in_text = of_word.take(coded.indices)
         last_word = np.cumsum(words.value_lengths().to_numpy(zero_copy_only=False))
-        return np.frombuffer(b"".join(ids), dtype="<u4")[places], ends[last_word - 1]
+        return in_text.flatten().to_numpy(), in_text.offsets.to_numpy()[last_word]
 
 
 def document_pieces(docs: DataFrame, definition: str, id_col: str = "doc_id", text_col: str = "text", capacity: int = SEQUENCE_TOKENS) -> DataFrame:
