@@ -33,7 +33,7 @@ MOST_WORDS = 5
 PHRASES_PER_LANGUAGE = 2000
 UNKNOWN_LANGUAGE = "und"
 
-_TEXT_AT_ONCE = 4 << 20
+_TEXT_AT_ONCE = 6 << 20
 _WORDS_PER_SHARD = 1 << 20
 _RANKING_PARTS = 64
 # Lower case for A-Z; every character that ends a piece becomes a line feed.
@@ -93,8 +93,12 @@ def _numbered_batch(rows: pa.Table, numbers: np.ndarray) -> pa.Table:
 
 
 def _numbers(totals: np.ndarray, shard: int, shard_bits: int, least: int) -> tuple[np.ndarray, np.ndarray]:
-    """(places of the frequent entries of a shard, number of every entry): numbers differ between shards, and the others have zero."""
+    """(places of the frequent entries of a shard, number of every entry): numbers differ between shards, and the others have zero.
+
+    The most frequent get the smallest numbers, so that lists of numbers compress well.
+    """
     frequent = np.nonzero(totals >= least)[0]
+    frequent = frequent[np.argsort(-totals[frequent], kind="stable")]
     number = np.zeros(len(totals), dtype=np.uint64)
     number[frequent] = (np.arange(len(frequent), dtype=np.uint64) << np.uint64(shard_bits) | np.uint64(shard)) + np.uint64(1)
     return frequent, number
