@@ -4,11 +4,12 @@ Texts are split by the vocabulary's own pattern and the distinct words of the
 whole corpus collected as arrays of bytes.  Spark's higher-order functions then
 fold the merges over each word: every step joins the neighbouring pair of lowest
 rank and looks up the two pairs this makes.  The ranks are one literal array in
-the plan (see `rank_table`), so that a lookup takes two reads.
+the plan (see `rank_table`), so that a lookup takes two reads.  The few words too
+long to be copied at every merge go through a heap instead.
 
 The ids of the words go into memory-mapped levels (see `levels`), up to three ids
-to a value, from which the tasks that encode whole texts read them.  Decoding
-joins the byte strings of the ids.
+to a value, from which the tasks that encode whole texts read them.  Whole texts
+are put together from words by Arrow, for ids as for the byte strings they decode to.
 """
 
 from __future__ import annotations
@@ -17,9 +18,10 @@ import base64
 import hashlib
 import json
 import os
-import re
 from collections import defaultdict
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
+from dataclasses import dataclass
+from heapq import heapify, heappop, heappush
 from itertools import repeat
 
 import numpy as np
@@ -42,9 +44,14 @@ _IDS_PER_VALUE = 3
 _MORE = 1 << _IDS_PER_VALUE * _ID_BITS
 _NEXT_PART = 0x1E3779B97F4A7C15
 _KEY_MASK = (1 << 63) - 1
-_TEXTS_AT_ONCE = 1000
-_KNOWN_CHUNKS = 400_000
-_SPACE_AFTER_SPACE = re.compile(r"\s ")
+_SLICE_BYTES = 32 << 20
+# Folding copies the word at every merge, so longer words are merged with a heap.
+_FOLDED_BYTES = 400
+_PLACE_BITS = 40
+# Spaces between other white space, by a class that holds all white space the pattern knows.
+_WHITE = r"[\x09-\x0d\x1c-\x1f\x{85}\pZ]"
+_SPACE_INSIDE = rf"{_WHITE} (?:{_WHITE}|\z)"
+_CUTTING_SPACE = r"(?<!\s) | (?=\S)"
 
 
 def load_ranks(folder: str | None = None, file: str = RANK_FILE) -> dict[bytes, int]:
@@ -118,24 +125,117 @@ def merged_ids(word: Column, table: np.ndarray) -> Column:
     return F.get(F.transform(F.array(literal), folded), F.lit(0))
 
 
-def text_chunks(text: str | None) -> list[str]:
-    """The text cut at its spaces, each chunk to be split by the pattern on its own (see `chunk_text`).
+def merge_long_word(ids: np.ndarray, table: np.ndarray) -> np.ndarray:
+    """Ids of one word by the same merges as `merged_ids`, in time that hardly grows faster than the word.
 
-    A word takes in one space before it and none later, so such cuts fall between
-    words, unless the space follows other white space: then the text stays whole.
+    Pairs wait in a heap by rank and place; one that has changed since is passed over.
+    """
+    end = len(ids)
+    parts = [*ids.tolist(), -1]  # the last entry stands on both sides of the word
+    following, before = [*range(1, end + 1), end], [end, *range(end - 1), end]
+
+    def rank(at: int) -> int:
+        left, right = parts[at], parts[following[at]]
+        if left < 0 or right < 0:
+            return _EMPTY
+        place = table[left] + right
+        found = int(table[place]) ^ left << _ID_BITS if place < len(table) else _EMPTY
+        return found if found < 1 << _ID_BITS else _EMPTY
+
+    known = [rank(at) for at in range(end)]
+    waiting = [found << _PLACE_BITS | at for at, found in enumerate(known) if found != _EMPTY]
+    heapify(waiting)
+    while waiting:
+        found, at = divmod(heappop(waiting), 1 << _PLACE_BITS)
+        if known[at] != found:
+            continue
+        gone = following[at]
+        parts[at], parts[gone], known[gone] = found, -1, _EMPTY
+        following[at] = following[gone]
+        if following[at] < end:
+            before[following[at]] = at
+        for changed in (before[at], at):
+            if changed < end:
+                known[changed] = rank(changed)
+                if known[changed] != _EMPTY:
+                    heappush(waiting, known[changed] << _PLACE_BITS | changed)
+    return np.array([p for p in parts if p >= 0], dtype=np.int64)
+
+
+def text_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The rows, in order, in slices of about `_SLICE_BYTES` of the column `text`; a longer text is a slice of its own."""
+    for batch in batches:
+        sizes = pc.fill_null(pc.binary_length(batch.column("text")), 0).to_numpy(zero_copy_only=False).astype(np.int64)
+        owner = (np.cumsum(sizes) - sizes) // _SLICE_BYTES
+        cuts = [0, *(np.nonzero(np.diff(owner))[0] + 1).tolist(), batch.num_rows]
+        yield from (batch.slice(begin, end - begin) for begin, end in zip(cuts, cuts[1:]) if begin < end)
+
+
+@dataclass
+class SplitTexts:
+    """Texts as sequences of chunks, and the different chunks as sequences of different words.
+
+    A word takes in one space before it and none later.  So texts can be cut before
+    every space that begins a run of white space or ends it before another
+    character, and each different chunk is split by the pattern once.
     """
-    if not text:
-        return []
-    if _SPACE_AFTER_SPACE.search(text):
-        return [text + " "]
-    chunks = text.split(" ")
-    chunks[0] += " "
-    return chunks
-
 
-def chunk_text(chunk: str) -> str:
-    """The text of a chunk: the first of a text is marked by a space at its end, all others lack the one before them."""
-    return chunk[:-1] if chunk[-1:] == " " else " " + chunk
+    words: pa.Array
+    chunk_words: pa.Array
+    chunk_ends: np.ndarray
+    text_chunks: np.ndarray
+    text_ends: np.ndarray
+
+
+def split_texts(texts: pa.Array) -> SplitTexts:
+    """Splits texts into words; a null text has none."""
+    import regex
+
+    find = regex.compile(PATTERN).findall
+    texts = pc.fill_null(texts.cast(pa.large_string()), "")
+    cut = pc.split_pattern(texts, " ")
+    inside = pc.match_substring_regex(texts, _SPACE_INSIDE)
+    if pc.any(inside).as_py():  # some spaces lie within a longer word of white space
+        split = regex.compile(_CUTTING_SPACE).split
+        cut = pa.array([split(t) if i else c for t, i, c in zip(texts.to_pylist(), inside.to_pylist(), cut.to_pylist())], cut.type)
+    sizes = cut.value_lengths().to_numpy(zero_copy_only=False).astype(np.int64)
+    ends = np.cumsum(sizes)
+    coded = cut.flatten().dictionary_encode()
+    chunks, places = coded.dictionary.to_pylist(), coded.indices.to_numpy().astype(np.int64)
+    # The first chunk of a text has no space before it and stands for itself; all others are " " and the chunk.
+    begins = ends - sizes
+    firsts = [chunks[i] for i in places[begins].tolist()]
+    places[begins] = len(chunks) + np.arange(len(firsts))
+    # White space at the end of a chunk would run on into the next one.
+    alone = [i for i, c in enumerate(chunks) if not c or c[-1].isspace()]
+    apart = [find(" " + chunks[i]) for i in alone] + [find(c) for c in firsts]
+    for i in alone:
+        chunks[i] = ""
+    joined = np.ones(len(chunks), dtype=bool)
+    joined[alone] = False
+    words = find(" " + " ".join(filter(None, chunks))) if joined.any() else []
+    starts = np.fromiter((w[0] == " " for w in words), dtype=bool, count=len(words))
+    counts = np.zeros(len(chunks) + len(firsts), dtype=np.int64)
+    counts[: len(chunks)][joined] = np.diff(np.append(np.nonzero(starts)[0], len(words)))
+    order = np.concatenate([np.nonzero(joined)[0], alone, len(chunks) + np.arange(len(firsts))]).astype(np.int64)
+    counts[order[int(joined.sum()) :]] = list(map(len, apart))
+    for more in apart:
+        words += more
+    # Chunks take the order in which their words now lie.
+    rank = np.empty_like(order)
+    rank[order] = np.arange(len(order))
+    known = pa.array(words, pa.large_string()).dictionary_encode()
+    return SplitTexts(known.dictionary, known.indices, np.cumsum(counts[order]), rank[places], ends)
+
+
+def joined_bytes(parts: pa.Array, order: pa.Array | np.ndarray, ends: np.ndarray) -> pa.Array:
+    """Byte strings that join `parts` in the given order, each up to its place in `ends`."""
+    taken = parts.take(pa.array(order))
+    if not len(taken):
+        return pa.array([b""] * len(ends), pa.large_binary())
+    _, offsets, data = taken.buffers()
+    places = np.frombuffer(offsets, dtype=np.int64)[taken.offset :][np.concatenate([[0], ends])]
+    return pa.Array.from_buffers(pa.large_binary(), len(ends), [None, pa.py_buffer(places), data])
 
 
 def _word_keys(words: list[str]) -> np.ndarray:
@@ -160,33 +260,33 @@ def _level_rows(hashes: np.ndarray, sizes: np.ndarray, ids: np.ndarray) -> pa.Re
 def word_level(texts: DataFrame, ranks: dict[bytes, int], text_col: str = "text") -> Level:
     """Ids of all distinct words of the texts."""
     byte_ids = np.array([ranks[bytes([b])] for b in range(256)], dtype=np.int64)
+    table = rank_table(ranks)
 
     def distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        import regex
-
-        find = regex.compile(PATTERN).findall
-        seen: set[str] = set()
-        for batch in batches:
-            for at in range(0, batch.num_rows, _TEXTS_AT_ONCE):
-                fresh = set().union(*map(text_chunks, batch.column(0).slice(at, _TEXTS_AT_ONCE).to_pylist())) - seen
-                if len(seen) > _KNOWN_CHUNKS:
-                    seen.clear()
-                seen |= fresh
-                words = list(set().union(*map(find, map(chunk_text, fresh))))
-                coded = [w.encode() for w in words]
-                offsets = np.concatenate([[0], np.cumsum(np.fromiter(map(len, coded), dtype=np.int64, count=len(coded)))])
-                units = byte_ids[np.frombuffer(b"".join(coded), dtype=np.uint8)]
-                yield pa.RecordBatch.from_pydict(
-                    {"word": _word_keys(words).view(np.int64), "bytes": pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(units))}
-                )
+        for part in text_slices(batches):
+            words = split_texts(part.column("text")).words
+            coded = words.cast(pa.large_binary())
+            sizes = pc.binary_length(coded).to_numpy().astype(np.int64)
+            units = byte_ids[np.frombuffer(b"".join(coded.to_pylist()), dtype=np.uint8)]
+            offsets = pa.array(np.concatenate([[0], np.cumsum(sizes)]), pa.int32())
+            yield pa.RecordBatch.from_pydict(
+                {"word": _word_keys(words.to_pylist()).view(np.int64), "bytes": pa.ListArray.from_arrays(offsets, pa.array(units))}
+            )
 
     def level_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids = batch.column("ids")
-            yield _level_rows(batch.column("word").to_numpy().view(np.uint64), ids.value_lengths().to_numpy().astype(np.int64), ids.flatten().to_numpy())
-
-    words = staged(texts.select(text_col).mapInArrow(distinct, "word long, bytes array<long>").distinct(), "bpe-words")
-    encoded = words.select("word", merged_ids(F.col("bytes"), rank_table(ranks)).alias("ids"))
+            hashes, ids = batch.column("word").to_numpy().view(np.uint64), batch.column("ids")
+            sizes = ids.value_lengths().to_numpy().astype(np.int64)
+            long = sizes > _FOLDED_BYTES
+            short = ids.filter(pa.array(~long))
+            yield _level_rows(hashes[~long], sizes[~long], short.flatten().to_numpy())
+            for at in np.nonzero(long)[0]:
+                merged = merge_long_word(ids[int(at)].values.to_numpy(), table)
+                yield _level_rows(hashes[at : at + 1], np.array([len(merged)]), merged)
+
+    words = staged(texts.select(F.col(text_col).alias("text")).mapInArrow(distinct, "word long, bytes array<long>").distinct(), "bpe-words")
+    folded = F.when(F.size("bytes") <= _FOLDED_BYTES, merged_ids(F.col("bytes"), table)).otherwise(F.col("bytes"))
+    encoded = words.select("word", folded.alias("ids"))
     return write_level(encoded.mapInArrow(level_rows, "key long, value long"), "bpe-level", "<i8")
 
 
@@ -207,12 +307,15 @@ def encode_words(words: list[str], level: Level) -> tuple[np.ndarray, np.ndarray
     return ids, np.cumsum(np.bincount(owner, minlength=len(words)))
 
 
+def sha256_digests(values: pa.Array) -> list[str]:
+    return [hashlib.sha256(v.as_buffer()).hexdigest() for v in values]
+
+
 def encode_and_decode(docs: DataFrame, ranks: dict[bytes, int], id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """(doc_id, n_tokens, ids_sha256, decoded_sha256), one row per input row; a null text is empty.
 
     The digests are of the ids as little-endian unsigned 32-bit integers and of
-    the bytes that the ids decode to.  The time to merge a word grows with the
-    square of its length.
+    the bytes that the ids decode to.
     """
     level = word_level(docs, ranks, text_col)
     pieces: list[bytes | None] = [None] * (max(ranks.values()) + 1)
@@ -220,44 +323,25 @@ def encode_and_decode(docs: DataFrame, ranks: dict[bytes, int], id_col: str = "d
         pieces[rank] = piece
 
     def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        import regex
-
-        find = regex.compile(PATTERN).findall
-        ids: dict[str, bytes] = {}
-        decoded: dict[str, bytes] = {}
-
-        binary = pa.array(pieces, pa.binary())
-
-        def learn(chunks: Iterable[str]) -> None:
-            split = {c: find(chunk_text(c)) for c in chunks}
-            words = list(set().union(*split.values()))
-            coded, ends = encode_words(words, level)
-            offsets = np.concatenate([[0], ends])
-            joined = pc.binary_join(pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), binary.take(pa.array(coded))), b"")
-            word_bytes = dict(zip(words, joined.to_pylist()))
-            flat, cuts = coded.astype("<u4").tobytes(), (offsets * 4).tolist()
-            word_ids = {w: flat[begin:end] for w, begin, end in zip(words, cuts, cuts[1:])}
-            for chunk, parts in split.items():
-                ids[chunk] = b"".join(map(word_ids.__getitem__, parts))
-                decoded[chunk] = b"".join(map(word_bytes.__getitem__, parts))
-
-        for batch in batches:
-            for at in range(0, batch.num_rows, _TEXTS_AT_ONCE):
-                part = batch.slice(at, _TEXTS_AT_ONCE)
-                chunks = list(map(text_chunks, part.column("text").to_pylist()))
-                if len(ids) > _KNOWN_CHUNKS:
-                    ids.clear()
-                    decoded.clear()
-                learn(set().union(*chunks) - ids.keys())
-                whole = [b"".join(map(ids.__getitem__, c)) for c in chunks]
-                yield pa.RecordBatch.from_pydict(
-                    {
-                        "doc_id": part.column("doc_id"),
-                        "n_tokens": pa.array([len(x) // 4 for x in whole], pa.int64()),
-                        "ids_sha256": [hashlib.sha256(x).hexdigest() for x in whole],
-                        "decoded_sha256": [hashlib.sha256(b"".join(map(decoded.__getitem__, c))).hexdigest() for c in chunks],
-                    }
-                )
+        piece_bytes = pa.array(pieces, pa.large_binary())
+        id_bytes = pa.array([rank.to_bytes(4, "little") for rank in range(len(pieces))], pa.large_binary())
+        for part in text_slices(batches):
+            split = split_texts(part.column("text"))
+            ids, ends = encode_words(split.words.to_pylist(), level)
+
+            def whole(source: pa.Array) -> pa.Array:
+                chunks = joined_bytes(joined_bytes(source, ids, ends), split.chunk_words, split.chunk_ends)
+                return joined_bytes(chunks, split.text_chunks, split.text_ends)
+
+            encoded = whole(id_bytes)
+            yield pa.RecordBatch.from_pydict(
+                {
+                    "doc_id": part.column("doc_id"),
+                    "n_tokens": pc.divide(pc.binary_length(encoded), 4),
+                    "ids_sha256": sha256_digests(encoded),
+                    "decoded_sha256": sha256_digests(whole(piece_bytes)),
+                }
+            )
 
     picked = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
     return picked.mapInArrow(digest, "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string")

@@ -11,6 +11,7 @@ import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 
@@ -149,10 +150,23 @@ def test_secrets_beside_known_shapes_are_found(spark):
 
 
 def test_byte_bpe_chunks_split_like_the_whole_text():
-    split = re.compile(r"'s| ?[a-z]+| ?[0-9]+| ?[^\sa-z0-9]+|\s+(?!\S)|\s+").findall
-    for n in range(6):
-        for text in map("".join, itertools.product(" \na1'", repeat=n)):
-            assert [w for c in byte_bpe.text_chunks(text) for w in split(byte_bpe.chunk_text(c))] == split(text)
+    import regex
+
+    texts = ["".join(letters) for n in range(6) for letters in itertools.product(" \na1'", repeat=n)]
+    texts += [None, "a\u00a0  b", "x\x1c  \x85 y ", "it's \u3000 \u00e9t\u00e9"]
+    for some in (texts, texts[-1:], [None, ""]):
+        split = byte_bpe.split_texts(pa.array(some, pa.string()))
+        chunks = np.split(split.words.take(split.chunk_words).to_numpy(zero_copy_only=False), split.chunk_ends[:-1])
+        got = [[w for c in own for w in chunks[c]] for own in np.split(split.text_chunks, split.text_ends[:-1])]
+        assert got == [regex.findall(byte_bpe.PATTERN, t or "") for t in some]
+
+
+def test_byte_bpe_slices_keep_all_rows(monkeypatch):
+    monkeypatch.setattr(byte_bpe, "_SLICE_BYTES", 10)
+    texts = ["a" * n for n in (3, 0, 40, 9, 1, 1)] + [None, "b"]
+    batch = pa.RecordBatch.from_pydict({"text": texts})
+    slices = [s.column("text").to_pylist() for s in byte_bpe.text_slices(iter([batch, batch.slice(0, 0)]))]
+    assert len(slices) > 2 and sum(slices, []) == texts
 
 
 def test_byte_bpe_rank_table_holds_exactly_the_joining_pairs():
@@ -183,6 +197,19 @@ def test_byte_bpe_round_trip(spark, odd):
     assert Counter(map(tuple, byte_bpe.encode_and_decode(odd, ranks).collect())) == want
 
 
+def test_byte_bpe_of_very_long_words(spark):
+    needs_tokenizers()
+    import tiktoken
+
+    ranks = byte_bpe.load_ranks()
+    plain = tiktoken.Encoding("own", pat_str=byte_bpe.PATTERN, mergeable_ranks=ranks, special_tokens={})
+    letters = "".join(np.random.default_rng(3).choice(list("etaoinshr\u00e9"), 100_000))
+    texts = [letters, "a" * 3000, " " * 3000 + letters[:401] + " end", letters[:400]]
+    got = byte_bpe.encode_and_decode(frame(spark, texts), ranks).collect()
+    want = Counter((len(ids), hashlib.sha256(np.array(ids, dtype="<u4").tobytes()).hexdigest()) for ids in map(plain.encode_ordinary, texts))
+    assert Counter((r["n_tokens"], r["ids_sha256"]) for r in got) == want
+
+
 def test_chats_keep_maximal_conversations(spark):
     # Turns made up for the test.
     turns = [("u", "hi"), ("a", "hello"), ("u", "bye"), ("a", None)]
