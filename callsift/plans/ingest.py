@@ -8,7 +8,7 @@ classified frame is persisted because three writes and the counts read it.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import datetime, timezone
 
@@ -227,12 +227,15 @@ def run_ingest_and_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.connect_rate_by_language(store.calls())
 
 
-def ingest_batches_in_order(store: CallStore, raw: DataFrame, batches: DataFrame, run_time: datetime) -> list[RunCounts]:
+def ingest_batches_in_order(
+    store: CallStore, raw: DataFrame, batches: DataFrame, run_time: datetime, after_run: Callable[[int], None] | None = None
+) -> list[RunCounts]:
     """One run per listed JSON-lines batch with rows, in landing order (landed_at, then batch_id).
 
     Each run sees only its batch, so first-wins holds inside a batch and the
     latest batch wins across batches.  The run list is one row per batch,
-    small next to the records.
+    small next to the records.  `after_run` is called with the batch id of each
+    run once it is committed.
     """
     present = raw.select("batch_id").distinct()
     runs = (
@@ -249,6 +252,8 @@ def ingest_batches_in_order(store: CallStore, raw: DataFrame, batches: DataFrame
         results = []
         for r in runs:
             results.append(ingest_classified(store, classified.filter(F.col("batch_id") == r["batch_id"]), run_time))
+            if after_run is not None:
+                after_run(r["batch_id"])
         return results
     finally:
         classified.unpersist()
