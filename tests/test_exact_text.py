@@ -130,3 +130,11 @@ def test_lines_of_a_large_file_are_numbered_by_block(spark, tmp_path):
             spark.conf.set(k, v)
     assert sorted((r["line_no"], r["payload"]) for r in rows) == [(i, f'{{"n": {i}}}') for i in range(4000)]
     assert len({r["task"] for r in rows}) > 1
+
+
+def test_decoding_columns_are_put_together_once(spark, monkeypatch):
+    raw = spark.createDataFrame([('{"call_id": "C1", "amount_promised": 1.50}',)], "payload string")
+    first = rawjson.decode(raw).collect()
+    monkeypatch.setattr(rawjson, "number_token", None)  # a second landing needs no new expressions
+    assert rawjson.decode(raw).collect() == first
+    assert first[0]["x_amount_promised"] == "1.50"
