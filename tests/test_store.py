@@ -6,6 +6,7 @@ import datetime as dt
 
 import pytest
 
+from callsift.plans import ingest as ingest_jobs
 from callsift.plans.ingest import ingest
 from callsift.session import fresh_folder
 from callsift.sources.store import CallStore
@@ -117,3 +118,20 @@ def test_untouched_dates_are_carried_by_reference(spark):
     ingest(st, raw_frame(spark, [record(call_id="C3")]), RUN_TIME)
     manifest = {r["call_date"]: r["run_id"] for r in st.manifest(2).collect()}
     assert manifest[dt.date(2024, 3, 1)] == 1 and manifest[dt.date(2024, 1, 2)] == 2
+
+
+def test_each_run_of_a_backlog_reads_only_its_batch(spark, monkeypatch):
+    st, read, write_run = store(spark), [], ingest_jobs.ingest_classified
+
+    def noted(store, classified, *args):
+        read.append({f.partition("_batch=")[2].partition("/")[0] for f in classified.inputFiles()})
+        return write_run(store, classified, *args)
+
+    monkeypatch.setattr(ingest_jobs, "ingest_classified", noted)
+    # Batch 2 landed first.
+    records = raw_frame(spark, [record()], 2).unionByName(raw_frame(spark, [record(call_outcome="dropped"), record(call_id="C2")], 1))
+    landed = [(2, "jsonl", RUN_TIME), (1, "jsonl", RUN_TIME + dt.timedelta(days=1))]
+    runs = ingest_jobs.ingest_batches_in_order(st, records, spark.createDataFrame(landed, "batch_id long, file_format string, landed_at timestamp"), RUN_TIME)
+    assert read == [{"2"}, {"1"}]
+    assert [(r.run_id, r.loaded) for r in runs] == [(1, 1), (2, 2)]
+    assert sorted((r["call_id"], r["call_outcome"]) for r in st.calls().collect()) == [("C1", "dropped"), ("C2", "connected")]
