@@ -10,6 +10,7 @@ import pytest
 
 from callsift import schema
 from callsift.operators.faults import BAD_TIMESTAMPS, inject_faults_by_count
+from callsift.functions import rawjson
 from callsift.plans.ingest import ingest_files
 from callsift.session import fresh_folder
 from callsift.sources.store import CallStore
@@ -60,3 +61,12 @@ def test_one_run_over_files_of_both_kinds(spark, tmp_path):
     with pytest.raises(Exception, match="MALFORMED|JSON"):
         ingest_files(store, str(tmp_path), RUN_TIME, batch_pattern=r"/(\d+)\.jsonl?$")
     assert store.calls().count() == 2 and store.log().count() == 1 and store.quarantine().count() == 3
+
+
+def test_files_are_not_numbered_an_extra_time_to_spread_them(spark, tmp_path, monkeypatch):
+    asked, spread = [], rawjson.spread_for_decoding
+    monkeypatch.setattr(rawjson, "spread_for_decoding", lambda df: asked.append(df.columns) or spread(df))
+    (tmp_path / "1.jsonl").write_text(json.dumps(record()))
+    (tmp_path / "1.json").write_text(json.dumps([record(call_id="C2")]))
+    assert ingest_files(CallStore(spark, fresh_folder(spark, "files")), str(tmp_path), RUN_TIME).loaded == 2
+    assert not any("line_no" in columns for columns in asked)
