@@ -9,6 +9,7 @@ import pytest
 from callsift.plans import ingest as ingest_jobs
 from callsift.plans.ingest import ingest
 from callsift.session import fresh_folder
+from callsift.sources.staging import small_frame
 from callsift.sources.store import CallStore
 from rawrecords import absent, raw_frame, record
 
@@ -135,3 +136,10 @@ def test_each_run_of_a_backlog_reads_only_its_batch(spark, monkeypatch):
     assert read == [{"2"}, {"1"}]
     assert [(r.run_id, r.loaded) for r in runs] == [(1, 1), (2, 2)]
     assert sorted((r["call_id"], r["call_outcome"]) for r in st.calls().collect()) == [("C1", "dropped"), ("C2", "connected")]
+
+
+def test_small_frames_keep_dates_times_and_nulls(spark):
+    rows = [(1, dt.date(2025, 3, 1), RUN_TIME, "é\"\\"), (None, None, None, None)]
+    got = small_frame(spark, rows, spark.createDataFrame([], "n long, d date, t timestamp, s string").schema)
+    assert got.selectExpr("n", "d", "unix_seconds(t)", "s").collect() == [(1, rows[0][1], int(RUN_TIME.timestamp()), rows[0][3]), rows[1]]
+    assert small_frame(spark, [], got.schema).count() == 0
