@@ -45,6 +45,8 @@ _MORE = 1 << _IDS_PER_VALUE * _ID_BITS
 _NEXT_PART = 0x1E3779B97F4A7C15
 _KEY_MASK = (1 << 63) - 1
 _SLICE_BYTES = 32 << 20
+# Encoding holds the ids and bytes of a whole slice several times over, and needs no large slices to save shuffled words.
+_ENCODED_SLICE_BYTES = 6 << 20
 # Folding copies the word at every merge, so longer words are merged with a heap.
 _FOLDED_BYTES = 400
 _PLACE_BITS = 40
@@ -162,11 +164,12 @@ def merge_long_word(ids: np.ndarray, table: np.ndarray) -> np.ndarray:
     return np.array([p for p in parts if p >= 0], dtype=np.int64)
 
 
-def text_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The rows, in order, in slices of about `_SLICE_BYTES` of the column `text`; a longer text is a slice of its own."""
+def text_slices(batches: Iterator[pa.RecordBatch], slice_bytes: int | None = None) -> Iterator[pa.RecordBatch]:
+    """The rows, in order, in slices of about `slice_bytes` (default `_SLICE_BYTES`) of the column `text`; a longer text is a slice of its own."""
+    slice_bytes = slice_bytes or _SLICE_BYTES
     for batch in batches:
         sizes = pc.fill_null(pc.binary_length(batch.column("text")), 0).to_numpy(zero_copy_only=False).astype(np.int64)
-        owner = (np.cumsum(sizes) - sizes) // _SLICE_BYTES
+        owner = (np.cumsum(sizes) - sizes) // slice_bytes
         cuts = [0, *(np.nonzero(np.diff(owner))[0] + 1).tolist(), batch.num_rows]
         yield from (batch.slice(begin, end - begin) for begin, end in zip(cuts, cuts[1:]) if begin < end)
 
@@ -325,7 +328,7 @@ def encode_and_decode(docs: DataFrame, ranks: dict[bytes, int], id_col: str = "d
     def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         piece_bytes = pa.array(pieces, pa.large_binary())
         id_bytes = pa.array([rank.to_bytes(4, "little") for rank in range(len(pieces))], pa.large_binary())
-        for part in text_slices(batches):
+        for part in text_slices(batches, _ENCODED_SLICE_BYTES):
             split = split_texts(part.column("text"))
             ids, ends = encode_words(split.words.to_pylist(), level)
 

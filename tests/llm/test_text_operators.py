@@ -169,6 +169,12 @@ def test_byte_bpe_slices_keep_all_rows(monkeypatch):
     assert len(slices) > 2 and sum(slices, []) == texts
 
 
+def test_byte_bpe_encodes_in_smaller_slices():
+    batch = pa.RecordBatch.from_pydict({"text": ["a" * (1 << 20)] * 16})
+    assert len(list(byte_bpe.text_slices(iter([batch])))) == 1
+    assert len(list(byte_bpe.text_slices(iter([batch]), byte_bpe._ENCODED_SLICE_BYTES))) > 2
+
+
 def test_byte_bpe_rank_table_holds_exactly_the_joining_pairs():
     ranks = {b"a": 0, b"b": 1, b"c": 2, b"ab": 3, b"bc": 4, b"abc": 5}
     table = byte_bpe.rank_table(ranks)
