@@ -67,12 +67,14 @@ def document_probabilities(model: ByteTagger, texts: list[bytes]) -> np.ndarray:
     counts = np.array([-(-len(t) // WIDTH) for t in texts])
     totals = np.zeros((len(texts), len(model.weights["bias"])))
     owner = np.repeat(np.arange(len(texts)), counts)
-    cut = np.concatenate([_windows(t, WIDTH) for t in texts])
-    left = np.repeat(np.array([len(t) for t in texts]), counts) - WIDTH * (np.arange(len(owner)) - np.repeat(np.cumsum(counts) - counts, counts))
-    lengths = np.minimum(left, WIDTH)
-    for at in range(0, len(cut), _WINDOWS_AT_ONCE):
-        part = slice(at, at + _WINDOWS_AT_ONCE)
-        np.add.at(totals, owner[part], model.pooled(cut[part], lengths[part]))
+    first = np.cumsum(counts) - counts
+    for at in range(0, len(owner), _WINDOWS_AT_ONCE):
+        owners = owner[at : at + _WINDOWS_AT_ONCE]
+        # Only the windows at hand are cut, so that a worker holds no second copy of all texts.
+        pieces = [texts[i][max(at - first[i], 0) * WIDTH : (at + len(owners) - first[i]) * WIDTH] for i in range(owners[0], owners[-1] + 1)]
+        places = np.arange(at, at + len(owners)) - first[owners]
+        lengths = np.minimum(np.array([len(texts[i]) for i in owners]) - WIDTH * places, WIDTH)
+        np.add.at(totals, owners, model.pooled(np.concatenate([_windows(p, WIDTH) for p in pieces]), lengths))
     return totals / np.array([[len(t)] for t in texts])
 
 

@@ -29,6 +29,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from callsift.llm.byte_bpe import text_slices
 from callsift.sources.staging import staged
 from callsift.sources.tables import read_table
 
@@ -37,7 +38,8 @@ END_ID = 0
 TOKENIZER_FILE = "word_bpe_49k.json"
 GROUP_PIECES = 100_000
 _CACHED_WORDS = 600_000
-_ENCODED_ROWS = 4000
+# Encoding takes tens of times this, which a Python worker keeps for its later tasks.
+_ENCODED_SLICE_BYTES = 2 << 20
 _MARK = "\x01"
 _CLOSING = frozenset(".,;:!?")
 # Ids travel as text: in pandas a null would turn a column of whole numbers into floating-point ones.
@@ -132,22 +134,20 @@ def document_pieces(docs: DataFrame, definition: str, id_col: str = "doc_id", te
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = WordEncoder(definition)
         end = np.array([END_ID], dtype="<u4")
-        for batch in batches:
-            for at in range(0, batch.num_rows, _ENCODED_ROWS):
-                part = batch.slice(at, _ENCODED_ROWS)
-                ids, ends = encoder.encode(part.column("text"))
-                rows, begin = [], 0
-                for row, stop in enumerate(ends.tolist()):
-                    own = np.concatenate([ids[begin:stop], end])
-                    begin = stop
-                    for piece, start in enumerate(range(0, len(own), capacity)):
-                        cut_ids = own[start : start + capacity]
-                        rows.append((row, piece, start, len(cut_ids), zlib.crc32(cut_ids)))
-                row, piece, start, length, crc = zip(*rows)
-                yield pa.RecordBatch.from_arrays(
-                    [part.column("doc_id").take(pa.array(row)), pa.array(piece, pa.int32()), pa.array(start, pa.int64()), pa.array(length, pa.int64()), pa.array(crc, pa.int64())],
-                    names=["doc_id", "piece", "start", "length", "ids_crc32"],
-                )
+        for part in text_slices(batches, _ENCODED_SLICE_BYTES):
+            ids, ends = encoder.encode(part.column("text"))
+            rows, begin = [], 0
+            for row, stop in enumerate(ends.tolist()):
+                own = np.concatenate([ids[begin:stop], end])
+                begin = stop
+                for piece, start in enumerate(range(0, len(own), capacity)):
+                    cut_ids = own[start : start + capacity]
+                    rows.append((row, piece, start, len(cut_ids), zlib.crc32(cut_ids)))
+            row, piece, start, length, crc = zip(*rows)
+            yield pa.RecordBatch.from_arrays(
+                [part.column("doc_id").take(pa.array(row)), pa.array(piece, pa.int32()), pa.array(start, pa.int64()), pa.array(length, pa.int64()), pa.array(crc, pa.int64())],
+                names=["doc_id", "piece", "start", "length", "ids_crc32"],
+            )
 
     picked = docs.select(F.col(id_col).cast("string").alias("doc_id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
     return picked.mapInArrow(cut, _PIECE_COLUMNS)

@@ -14,6 +14,7 @@ from callsift.llm.packing import pack_documents, tokenizer_definition
 from callsift.llm.secrets import find_secrets, mask_secrets
 from callsift.llm.simhash import near_duplicate_components
 from callsift.llm.toxicity import score_toxicity, train_toxicity_grammar
+from callsift.session import small_python_batches
 from callsift.sources.staging import staged
 from callsift.sources.tables import read_table
 
@@ -82,6 +83,7 @@ STAGES = [
 def run(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All stages over `documents`, each one's result written to the shared work folder before the next."""
     docs = read_table(spark, tables_dir, "documents")
-    for name, stage in STAGES[:-1]:
-        docs = staged(stage(spark, docs, tables_dir), name.replace(" ", "-"))
-    return STAGES[-1][1](spark, docs, tables_dir)
+    with small_python_batches(spark):
+        for name, stage in STAGES[:-1]:
+            docs = staged(stage(spark, docs, tables_dir), name.replace(" ", "-"))
+        return STAGES[-1][1](spark, docs, tables_dir)

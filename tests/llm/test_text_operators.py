@@ -7,6 +7,7 @@ import itertools
 import math
 import os
 import re
+import tracemalloc
 import zlib
 from collections import Counter, defaultdict
 
@@ -58,6 +59,19 @@ def test_packing_keeps_every_token_once(spark, odd):
     assert packing.pack_documents(odd.limit(0), definition).count() == 0
 
 
+def test_packing_encodes_long_texts_in_small_slices(spark, monkeypatch):
+    encode = packing.WordEncoder.encode
+
+    def bounded(self, texts: pa.Array):
+        assert sum(map(len, texts.to_pylist())) < 4 << 20
+        return encode(self, texts)
+
+    monkeypatch.setattr(packing.WordEncoder, "encode", bounded)
+    docs = spark.range(0, 3000, 1, 1).selectExpr("id AS doc_id", "repeat('word ', 800) AS text")
+    pieces = packing.document_pieces(docs, packing.tokenizer_definition())
+    assert pieces.select("doc_id").distinct().count() == 3000
+
+
 def test_best_fit_meets_its_lower_bound():
     rng = np.random.default_rng(1)
     assert packing.fewest_bins(np.array([6, 6, 6]), 10) == 3  # volume alone would say 2
@@ -276,6 +290,26 @@ def test_toxicity_weighs_insults_by_the_length_of_the_text():
     assert density("He is not an idiot.") == density("") == density("?!") == density(None) == 0
 
 
+def test_language_holds_no_second_copy_of_the_texts():
+    class Counting:
+        weights = {"bias": np.zeros((2, 1))}
+
+        def pooled(self, windows: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+            letters = (windows == ord("a")) & (np.arange(windows.shape[1]) < lengths[:, None])
+            return np.stack([letters.sum(axis=1), lengths - letters.sum(axis=1)], axis=1)
+
+    texts = [b"ab" * 1000 + b"b" * (i % 130) for i in range(10_000)] + [b"a" * 1_000_000]
+    tracemalloc.start()
+    try:
+        shares = language.document_probabilities(Counting(), texts)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert np.allclose(shares[:, 0], [t.count(b"a") / len(t) for t in texts])
+    assert np.allclose(shares.sum(axis=1), 1.0)
+    assert peak < sum(map(len, texts)) / 2
+
+
 def test_no_language_without_labelled_texts(spark):
     docs = spark.createDataFrame([(1, "some text", None), (2, "12", "en")], "doc_id long, text string, lang string")
     for rows in (docs, docs.limit(0)):
