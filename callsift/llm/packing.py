@@ -15,12 +15,12 @@ other groups in a new deal and are packed again, until a deal saves nothing.
 
 from __future__ import annotations
 
-import json
 import os
+import string
 import zlib
 from array import array
 from collections.abc import Iterator
-from itertools import batched, filterfalse
+from itertools import batched
 
 import numpy as np
 import pandas as pd
@@ -30,6 +30,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from callsift.llm.byte_bpe import text_slices
+from callsift.session import small_python_batches
 from callsift.sources.staging import staged
 from callsift.sources.tables import read_table
 
@@ -39,9 +40,8 @@ TOKENIZER_FILE = "word_bpe_49k.json"
 GROUP_PIECES = 100_000
 _CACHED_WORDS = 600_000
 # Encoding takes tens of times this, which a Python worker keeps for its later tasks.
-_ENCODED_SLICE_BYTES = 2 << 20
+_ENCODED_SLICE_BYTES = 1 << 20
 _MARK = "\x01"
-_CLOSING = frozenset(".,;:!?")
 # Ids travel as text: in pandas a null would turn a column of whole numbers into floating-point ones.
 _PIECE_COLUMNS = "doc_id string, piece int, start long, length long, ids_crc32 long"
 _PACKED_COLUMNS = f"{_PIECE_COLUMNS}, sequence_id long, offset long, released boolean"
@@ -69,11 +69,23 @@ class WordEncoder:
         self._named = [token.content.lower() for token in self._tokenizer.get_added_tokens_decoder().values()]
         (self._mark,) = self._tokenizer.encode(_MARK, add_special_tokens=False).ids
         vocabulary = self._tokenizer.get_vocab()
-        suffix = json.loads(definition)["model"].get("end_of_word_suffix")
+        suffix = getattr(self._tokenizer.model, "end_of_word_suffix", None)
         self._ends_word = np.zeros(max(vocabulary.values()) + 1, dtype=bool)
         self._ends_word[[i for token, i in vocabulary.items() if suffix and token.endswith(suffix)]] = True
+        self._plain = self._passes_whole(string.ascii_lowercase)
         self._known: dict[str, bytes] = {}
 
+    def _passes_whole(self, word: str) -> bool:
+        """Whether the model gets such a word in one part and unchanged."""
+        normalizer, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
+        text = normalizer.normalize_str(word) if normalizer else word
+        return text == word and (not splitter or [part for part, _ in splitter.pre_tokenize_str(text)] == [word])
+
+    def _plain_ids(self, words: list[str]) -> list[bytes]:
+        """Ids of words of small ASCII letters, which go straight to the model; that halves the time."""
+        tokenize = self._tokenizer.model.tokenize
+        return [array("I", [token.id for token in tokenize(w)]).tobytes() for w in words]
+
     def _text_ids(self, text: str) -> np.ndarray:
         return np.array(self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, dtype="<u4")
 
@@ -104,13 +116,24 @@ class WordEncoder:
         if len(known) + len(fresh) > _CACHED_WORDS:
             known.clear()
             fresh = words
-        # The tokenizer cuts a closing mark off the letters before it, so both are looked up by themselves.
-        closed = [w for w in fresh if w[-1:] in _CLOSING and w[:-1].isalpha()]
-        parts = {*fresh, *(w[:-1] for w in closed), *(w[-1] for w in closed)}.difference(closed, known)
-        for some, ids in ((filter(str.isalpha, parts), self._letter_ids), (filterfalse(str.isalpha, parts), self._marked_ids)):
+        # The tokenizer cuts closing marks off the letters before them, so both are looked up by themselves.
+        parts, closed = set(), []
+        for w in fresh:
+            letters = w.rstrip(string.punctuation)
+            if letters != w and letters.isalpha():
+                closed.append((w, letters, w[len(letters) :]))
+                parts.update(closed[-1][1:])
+            else:
+                parts.add(w)
+        plain, lettered, others = [], [], []
+        for part in parts:
+            if part not in known:
+                kind = others if not part.isalpha() else plain if self._plain and part.isascii() and part.islower() else lettered
+                kind.append(part)
+        for some, ids in ((plain, self._plain_ids), (lettered, self._letter_ids), (others, self._marked_ids)):
             for part in batched(some, 1000):
                 known.update(zip(part, ids(part)))
-        known.update([(w, known[w[:-1]] + known[w[-1]]) for w in closed])
+        known.update([(w, known[letters] + known[marks]) for w, letters, marks in closed])
         return [known[w] for w in words]
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -120,7 +143,7 @@ class WordEncoder:
             lower = texts  # a special token is named in its own case only
         words = pc.split_pattern(pc.replace_substring(lower, "\n", " "), " ")
         coded = words.flatten().dictionary_encode()
-        ids = self._word_ids(coded.dictionary.to_pylist())
+        ids = self._word_ids(coded.dictionary.to_numpy(zero_copy_only=False).tolist())
         stops = np.cumsum([0, *map(len, ids)]) // 4
         of_word = pa.LargeListArray.from_arrays(pa.array(stops), pa.array(np.frombuffer(b"".join(ids), dtype="<u4")))
         in_text = of_word.take(coded.indices)
@@ -135,6 +158,7 @@ def document_pieces(docs: DataFrame, definition: str, id_col: str = "doc_id", te
         encoder = WordEncoder(definition)
         end = np.array([END_ID], dtype="<u4")
         for part in text_slices(batches, _ENCODED_SLICE_BYTES):
+            pa.default_memory_pool().release_unused()  # of the slice before, and of earlier tasks of this worker
             ids, ends = encoder.encode(part.column("text"))
             rows, begin = [], 0
             for row, stop in enumerate(ends.tolist()):
@@ -226,7 +250,8 @@ def pack_documents(
     are packed like different documents, and null ids are kept.  `sequence_id`
     numbers are unique but not consecutive; offsets in a sequence leave no gap.
     """
-    pieces = staged(document_pieces(docs, definition, id_col, text_col, capacity), "pieces")
+    with small_python_batches(docs.sparkSession):
+        pieces = staged(document_pieces(docs, definition, id_col, text_col, capacity), "pieces")
     groups = -(-max(1, pieces.count()) // group_pieces)
     deal, settled = 0, []
     current = _packed(pieces, deal, groups, capacity)

@@ -72,6 +72,34 @@ def test_packing_encodes_long_texts_in_small_slices(spark, monkeypatch):
     assert pieces.select("doc_id").distinct().count() == 3000
 
 
+def test_packing_sends_texts_to_python_in_small_batches(spark, odd, monkeypatch):
+    needs_tokenizers()
+    name, write, sizes = "spark.sql.execution.arrow.maxBytesPerBatch", packing.staged, {}
+
+    def noted(frame, label):
+        sizes[label] = spark.conf.get(name)
+        return write(frame, label)
+
+    monkeypatch.setattr(packing, "staged", noted)
+    before = spark.conf.get(name)
+    packing.pack_documents(odd, packing.tokenizer_definition())
+    assert sizes["pieces"] == "4m" != before == spark.conf.get(name)
+
+
+def test_packing_gives_plain_words_straight_to_the_model(monkeypatch):
+    needs_tokenizers()
+    from tokenizers import Tokenizer
+
+    definition = packing.tokenizer_definition()
+    texts = ["Tell them, plainly!! they're here... (twice)", "ends*** so?! it's' naïve,. x- 12. don't!", "İstanbul! A\u0301b, ﬁn; ..", ""]
+    encoder, plain = packing.WordEncoder(definition), Tokenizer.from_str(definition)
+    ids, ends = encoder.encode(pa.array(texts))
+    assert [part.tolist() for part in np.split(ids, ends)[:-1]] == [plain.encode(t, add_special_tokens=False).ids for t in texts]
+    monkeypatch.setattr(encoder, "_text_ids", None)  # takes any text, at twice the time
+    ids, _ = encoder.encode(pa.array(["other words!! follow, here..."]))
+    assert ids.tolist() == plain.encode("other words!! follow, here...", add_special_tokens=False).ids
+
+
 def test_best_fit_meets_its_lower_bound():
     rng = np.random.default_rng(1)
     assert packing.fewest_bins(np.array([6, 6, 6]), 10) == 3  # volume alone would say 2
