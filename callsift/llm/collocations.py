@@ -13,7 +13,7 @@ the texts.  No task holds more than a batch or a shard, and no list of phrases i
 
 from __future__ import annotations
 
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Callable, Iterator
 from itertools import count
 
@@ -34,6 +34,7 @@ PHRASES_PER_LANGUAGE = 2000
 UNKNOWN_LANGUAGE = "und"
 
 _TEXT_AT_ONCE = 6 << 20
+_TEXT_HELD = 4 * _TEXT_AT_ONCE
 _WORDS_PER_SHARD = 1 << 20
 _RANKING_PARTS = 64
 # Lower case for A-Z; every character that ends a piece becomes a line feed.
@@ -54,7 +55,7 @@ def _batch(language: str, texts: list[bytes]) -> dict:
         "n": int(counts.sum()),
         "tokens": qf.pack(tokens),
         "words": [w.decode("utf-8", "replace") for w in places],
-        "counts": counts.tolist(),
+        "counts": counts,
     }
 
 
@@ -63,16 +64,17 @@ _BATCHES = "language string, n long, tokens binary, words array<string>, counts
 
 def _in_batches(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     schema = pa.schema({"language": pa.string(), "n": pa.int64(), "tokens": pa.binary(), "words": pa.list_(pa.string()), "counts": pa.list_(pa.int64())})
-    texts, size = defaultdict(list), 0
+    texts, sizes, held = defaultdict(list), Counter(), 0
     for part in rows:
         for language, text in zip(part.column("language").to_pylist(), part.column("text").to_pylist()):
             texts[language].append(text)
-            size += len(text)
-            if size >= _TEXT_AT_ONCE:
-                for item in texts.items():
-                    yield pa.RecordBatch.from_pylist([_batch(*item)], schema)
-                texts.clear()
-                size = 0
+            sizes[language] += len(text)
+            held += len(text)
+            # The fuller the batches, the fewer times a phrase is counted apart, so the other languages wait.
+            if sizes[language] >= _TEXT_AT_ONCE or held >= _TEXT_HELD:
+                fullest = max(sizes, key=sizes.get)
+                held -= sizes.pop(fullest)
+                yield pa.RecordBatch.from_pylist([_batch(fullest, texts.pop(fullest))], schema)
     for item in texts.items():
         yield pa.RecordBatch.from_pylist([_batch(*item)], schema)
 
@@ -188,22 +190,24 @@ def _numbered_words(batches: DataFrame, shard_bits: int, least: int) -> tuple[Da
 
     def deal(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in rows:
-            for row in part.select(["batch", "language", "words", "counts"]).to_pylist():
-                hashes = np.fromiter((xxhash.xxh64_intdigest(w) for w in row["words"]), dtype=np.uint64, count=len(row["words"]))
+            for batch, language, listed, counted in zip(*(part.column(name) for name in ("batch", "language", "words", "counts"))):
+                # A batch has very many different words, so they stay in Arrow as far as can be.
+                words, counts = listed.values, counted.values.to_numpy()
+                hashes = np.fromiter(map(xxhash.xxh64_intdigest, words.to_numpy(zero_copy_only=False)), dtype=np.uint64, count=len(words))
                 shards = hashes & np.uint64((1 << shard_bits) - 1)
-                words, counts = pa.array(row["words"]), np.array(row["counts"])
                 order = pc.sort_indices(words).to_numpy()  # words side by side with like ones compress well
                 order = order[np.argsort(shards[order], kind="stable")]
                 order = order[counts[order] > 0]
                 filled, starts = np.unique(shards[order], return_index=True)
                 places = np.split(order, starts[1:]) if len(order) else []
+                dealt = pa.ListArray.from_arrays(pa.array([*starts, len(order)], pa.int32()), words.take(pa.array(order)))
                 yield pa.RecordBatch.from_pydict({
                     "shard": pa.array(filled, pa.int64()),
-                    "batch": pa.array([row["batch"]] * len(filled), pa.int64()),
-                    "language": pa.array([row["language"]] * len(filled), pa.string()),
+                    "batch": pa.array([batch.as_py()] * len(filled), pa.int64()),
+                    "language": pa.array([language.as_py()] * len(filled), pa.string()),
                     "places": pa.array([qf.pack(p) for p in places], pa.binary()),
                     "counts": pa.array([qf.pack(counts[p]) for p in places], pa.binary()),
-                    "words": pa.array([qf.squeeze("\n".join(words.take(pa.array(p)).to_pylist()).encode()) for p in places], pa.binary()),
+                    "words": pa.array([qf.squeeze(joined.as_py().encode()) for joined in pc.binary_join(dealt, "\n")], pa.binary()),
                 })
 
     def merge(lists: pa.Table) -> pa.Table:

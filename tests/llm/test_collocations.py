@@ -7,8 +7,10 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
+from callsift.llm import collocations as phrases_module
 from callsift.llm import quotient_filter as qf
 from callsift.llm.collocations import collocations, frequent_phrases
 
@@ -70,6 +72,19 @@ def test_equals_plain_counting(spark):
     assert {r[0] for r in got} == {"en", "fr", "und", "es"}
 
 
+def test_batches_fill_up_by_language(monkeypatch):
+    monkeypatch.setattr(phrases_module, "_TEXT_AT_ONCE", 1000)
+    monkeypatch.setattr(phrases_module, "_TEXT_HELD", 4000, raising=False)
+
+    def batches(languages):
+        rows = pa.RecordBatch.from_pydict({"language": languages, "text": pa.array([b"word " * 20] * len(languages))})
+        return Counter((row["language"], row["n"]) for batch in phrases_module._in_batches(iter([rows])) for row in batch.to_pylist())
+
+    assert batches(["en", "fr", "de"] * 10) == {("en", 200): 1, ("fr", 200): 1, ("de", 200): 1}
+    many = batches([str(i % 50) for i in range(200)])  # what all languages hold together is bounded too
+    assert sum(n * k for (_, n), k in many.items()) == 4000 and many.total() > 50
+
+
 def test_scores_may_pass_64_bits(spark):
     row = ("en", "a b", 2**40, 2**44, [2**41], [2**42], False)
     phrases = spark.createDataFrame([row], "language string, phrase string, a long, n long, firsts array<long>, rests array<long>, within boolean")
